@@ -36,9 +36,9 @@ def identifier_groups(df: DataFrame, aliases: DataFrame) -> DataFrame:
     idcols = [f"_id_{c}" for c in IDENTIFIERS]
     exploded = triples.select(*idcols, F.explode(F.array(*idcols)).alias("_ident")) \
         .where(F.col("_ident").isNotNull())
-    al = aliases.select(F.lower("alias").alias("_ident"), "group", "group_order")
-    return (exploded.join(al, "_ident")
-            .groupBy(*idcols, "group").agg(F.min("group_order").alias("group_order")))
+    al = aliases.select(F.lower("alias").alias("_ident"), "group").distinct()
+    orders = aliases.groupBy("group").agg(F.min("group_order").alias("group_order"))
+    return exploded.join(al, "_ident").select(*idcols, "group").distinct().join(orders, "group")
 
 
 def attach_by_identifiers(df: DataFrame, matched: DataFrame) -> DataFrame:

@@ -223,26 +223,55 @@ def strata_area(vertices: DataFrame) -> DataFrame:
                        F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y"))
 
 
+def grid_spec(vertices: DataFrame, n: int = defaults.GRID_POINTS) -> dict | None:
+    """Lattice of about ``n`` points over the strata box: origin, step and size.
+
+    The step is ``sqrt(total area / n)`` and the first point sits half a step
+    inside the lower-left corner of the vertex box.  Only these few numbers
+    pass through the driver.
+    """
+    meta = checked_rows(strata_area(vertices), "strata area", 1)[0]
+    if meta["area"] is None or meta["area"] <= 0:
+        return None
+    s = math.sqrt(meta["area"] / n)
+    # Two spare columns and rows absorb rounding; ``lattice`` trims them.
+    ni = max(int(math.floor((meta["max_x"] - meta["min_x"] - s / 2) / s)) + 2, 0)
+    nj = max(int(math.floor((meta["max_y"] - meta["min_y"] - s / 2) / s)) + 2, 0)
+    return {"min_x": meta["min_x"], "min_y": meta["min_y"], "max_x": meta["max_x"],
+            "max_y": meta["max_y"], "step": s, "ni": ni, "nj": nj}
+
+
+def lattice(rows: DataFrame, spec: dict, index: StrataIndex) -> DataFrame:
+    """Every row of ``rows`` times the grid points inside the strata.
+
+    Points are generated from the row itself (an explode over the lattice
+    index), so a grid shared by many species needs no join.
+    """
+    s, ni = spec["step"], spec["ni"]
+    pts = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(ni * spec["nj"] - 1))).alias("_gid"))
+    pts = pts.withColumn(
+        "x", F.lit(spec["min_x"]) + F.lit(s / 2) + (F.col("_gid") % ni).cast("double") * F.lit(s)
+    ).withColumn(
+        "y", F.lit(spec["min_y"]) + F.lit(s / 2) + F.expr(f"_gid div {ni}").cast("double") * F.lit(s)
+    ).drop("_gid")
+    pts = pts.where((F.col("x") <= spec["max_x"]) & (F.col("y") <= spec["max_y"]))
+    return index.assign(pts).where(F.col("stratum").isNotNull())
+
+
 def prediction_grid(spark: SparkSession, vertices: DataFrame, index: StrataIndex,
                     n: int = defaults.GRID_POINTS) -> DataFrame:
     """A regular lattice of about ``n`` points inside the strata.
 
-    The spacing is ``sqrt(total area / n)`` and the first point sits half a
-    step inside the lower-left corner of the vertex box.  The lattice rows are
-    generated in parallel with ``spark.range`` and filtered by the stratum
-    lookup; only the box and step (four numbers) pass through the driver.
+    Candidate points are generated in parallel with ``spark.range`` and kept
+    when the stratum lookup covers them.
     """
-    meta = checked_rows(strata_area(vertices), "strata area", 1)[0]
-    if meta["area"] is None or meta["area"] <= 0:
+    spec = grid_spec(vertices, n)
+    if spec is None:
         return spark.createDataFrame([], "x double, y double, stratum string")
-    s = math.sqrt(meta["area"] / n)
-    x0, y0 = meta["min_x"] + s / 2, meta["min_y"] + s / 2
-    # Two spare columns and rows absorb rounding; the filter below trims them.
-    ni = max(int(math.floor((meta["max_x"] - x0) / s)) + 2, 0)
-    nj = max(int(math.floor((meta["max_y"] - y0) / s)) + 2, 0)
-    cand = spark.range(0, ni * nj).select(
-        (F.lit(meta["min_x"]) + F.lit(s / 2) + (F.col("id") % ni).cast("double") * F.lit(s)).alias("x"),
-        (F.lit(meta["min_y"]) + F.lit(s / 2)
+    s, ni = spec["step"], spec["ni"]
+    cand = spark.range(0, ni * spec["nj"]).select(
+        (F.lit(spec["min_x"]) + F.lit(s / 2) + (F.col("id") % ni).cast("double") * F.lit(s)).alias("x"),
+        (F.lit(spec["min_y"]) + F.lit(s / 2)
          + F.expr(f"id div {ni}").cast("double") * F.lit(s)).alias("y"))
-    cand = cand.where((F.col("x") <= meta["max_x"]) & (F.col("y") <= meta["max_y"]))
+    cand = cand.where((F.col("x") <= spec["max_x"]) & (F.col("y") <= spec["max_y"]))
     return index.assign(cand).where(F.col("stratum").isNotNull())

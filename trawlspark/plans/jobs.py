@@ -327,3 +327,73 @@ def prediction_grid(spark: SparkSession, store: str) -> DataFrame:
     """Regular grid of about ten thousand points inside the strata."""
     s = _survey(spark, store)
     return S.prediction_grid(spark, s.tables.stratum_vertex, s.strata).select("x", "y", "stratum")
+
+
+# -- geostatistics --------------------------------------------------------------------------
+def _observations(s: Survey) -> DataFrame:
+    """Kriging observations, checkpointed: every pairing and solving step rereads them."""
+    from trawlspark.operators import geostats as GS
+    from trawlspark.session import shared_dir
+    shared_dir(s.spark)
+    return GS.observations(s.corrected_density, s.projection).checkpoint(eager=True)
+
+
+def empirical_variogram(spark: SparkSession, store: str) -> DataFrame:
+    """Semivariance of log corrected density by distance band, per year and species."""
+    from trawlspark.operators import geostats as GS
+    v = GS.empirical_variogram(_observations(_survey(spark, store)))
+    return v.select("survey_year", "aphia", "band", "np", "dist", "gamma")
+
+
+def fitted_variograms(spark: SparkSession, store: str) -> DataFrame:
+    """Variogram model, nugget, sill and range per year and species."""
+    from trawlspark.operators import geostats as GS
+    v = GS.empirical_variogram(_observations(_survey(spark, store)))
+    return GS.fit_variograms(v)
+
+
+def kriged_density_grid(spark: SparkSession, store: str) -> DataFrame:
+    """Kriged log10 corrected density on the prediction grid, with a per-species status."""
+    from trawlspark.operators import geostats as GS
+    s = _survey(spark, store)
+    obs = _observations(s)
+    fits = GS.fit_variograms(GS.empirical_variogram(obs))
+    spec = S.grid_spec(s.tables.stratum_vertex)
+    if spec is None:
+        raise ValueError("the strata have no area to put a prediction grid on")
+    return GS.krige(obs, fits, lambda groups: S.lattice(groups, spec, s.strata))
+
+
+# -- catalogue and manifest ------------------------------------------------------------------
+def normalized_manifest(spark: SparkSession, store: str) -> DataFrame:
+    """Manifest rows with ship names cleaned for the catalogue."""
+    from trawlspark.sources import catalog as CT
+    return CT.normalized_manifest(_survey(spark, store).tables.cruise_manifest)
+
+
+def catalog_snapshots(spark: SparkSession, store: str) -> DataFrame:
+    """Cruise paths and snapshot times from stored catalogue answers."""
+    from trawlspark.sources import catalog as CT
+    return CT.catalog_snapshots(_survey(spark, store).tables.catalog_response)
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> DataFrame:
+    """Snapshot chosen for every manifest cruise."""
+    from trawlspark.sources import catalog as CT
+    t = _survey(spark, store).tables
+    return CT.latest_snapshot(t.cruise_manifest, CT.catalog_snapshots(t.catalog_response))
+
+
+def snapshot_download_plan(spark: SparkSession, store: str) -> DataFrame:
+    """File to fetch per manifest cruise and whether it is already stored."""
+    from trawlspark.sources import catalog as CT
+    t = _survey(spark, store).tables
+    latest = CT.latest_snapshot(t.cruise_manifest, CT.catalog_snapshots(t.catalog_response))
+    return CT.snapshot_download_plan(latest, t.mission)
+
+
+def taxa_refresh(spark: SparkSession, store: str) -> DataFrame:
+    """Taxon cache extended by registry entries for codes seen in catches."""
+    from trawlspark.operators import taxonomy as TX
+    s = _survey(spark, store)
+    return TX.refresh_taxa(s.distinct_taxa, s.tables.taxon)

@@ -28,6 +28,7 @@ from trawlspark.operators import spatial as S
 from trawlspark.operators import stations as ST
 from trawlspark.operators import taxonomy as T
 from trawlspark.operators.currency import current_rows, current_survey_files
+from trawlspark.session import shared_dir
 from trawlspark.sources.tables import SurveyTables
 
 # Tow attributes carried on every catch row after the tow join.
@@ -45,11 +46,25 @@ class Survey:
     """
 
     def __init__(self, tables: SurveyTables, year: int | None = None,
-                 cruises: DataFrame | None = None):
+                 cruises: DataFrame | None = None, staged: bool = True):
         self.tables = tables
         self.spark = tables.spark
         self.year = year
         self.cruises = cruises
+        self.staged = staged
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Materialise a shared intermediate table in the checkpoint folder.
+
+        Tows, kept catches, merged catches, densities and length summaries feed
+        many reports.  Staging computes each once, cuts the lineage (a lost
+        executor recomputes from the staged files, not from the raw scans) and
+        keeps downstream plans small.
+        """
+        if not self.staged:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @classmethod
     def from_folder(cls, spark, root: str, **kwargs) -> "Survey":
@@ -136,7 +151,7 @@ class Survey:
         t = ST.valid_tows(self.fishstation, self.mission)
         t = S.project(t, self.projection)
         t = self.strata.assign(t)
-        return ST.with_depth_layers(t)
+        return self._stage(ST.with_depth_layers(t))
 
     # -- catches ---------------------------------------------------------------------
     @cached_property
@@ -146,7 +161,7 @@ class Survey:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return C.impute_catch(self.kept)
+        return self._stage(C.impute_catch(self.kept))
 
     @cached_property
     def split_keys(self) -> DataFrame:
@@ -155,7 +170,7 @@ class Survey:
     @cached_property
     def merged_parts(self) -> DataFrame:
         """Merged catch rows, one per tow and species, before the tow join."""
-        return C.merge_catch_parts(self.imputed)
+        return self._stage(C.merge_catch_parts(self.imputed))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -174,7 +189,7 @@ class Survey:
     def density(self) -> DataFrame:
         """Swept-area density and biomass per merged, depth-checked catch row."""
         kept = self.depth_flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        return C.add_density(kept)
+        return self._stage(C.add_density(kept))
 
     # -- groups and indices ------------------------------------------------------------
     @cached_property
@@ -236,7 +251,7 @@ class Survey:
 
     @cached_property
     def length_summary(self) -> DataFrame:
-        return L.length_class_summary(self.fish_classes)
+        return self._stage(L.length_class_summary(self.fish_classes))
 
     @cached_property
     def corrected_density(self) -> DataFrame:
