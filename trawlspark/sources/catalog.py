@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trawlspark.functions.columns import normalize_ship_name, snapshot_filename
+from trawlspark.session import ship_package
 
 CATALOG_ELEMENT_NAMES = ("path", "snapshot time")
 
@@ -67,6 +68,7 @@ def normalized_manifest(manifest: DataFrame) -> DataFrame:
 
 def catalog_snapshots(responses: DataFrame) -> DataFrame:
     """Cruise paths and listed snapshot times from stored catalogue answers."""
+    ship_package(responses.sparkSession)
     answers = responses.select("cruise", "ship", "kind", "xml").distinct()
     parsed = answers.select("cruise", "ship", "kind",
                             F.posexplode(_catalog_elements("xml")).alias("position", "e"))
