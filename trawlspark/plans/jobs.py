@@ -7,6 +7,8 @@ collected.  Jobs that write (exports, yearly reports) live in ``pipeline``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,34 @@ from trawlspark.operators import spatial as S
 from trawlspark.plans.survey import Survey
 
 
+_SURVEYS: dict[tuple, Survey] = {}
+
+
+def _fingerprint(store: str):
+    """Names, sizes and modification times of a local store's files; None elsewhere."""
+    if not os.path.isdir(store):
+        return None
+    out = []
+    for folder, _, files in os.walk(store):
+        for f in sorted(files):
+            st = os.stat(os.path.join(folder, f))
+            out.append((os.path.relpath(os.path.join(folder, f), store), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(out))
+
+
 def _survey(spark: SparkSession, store: str, **kw) -> Survey:
-    return Survey.from_folder(spark, store, **kw)
+    """The survey of a store, shared by all reports of one application.
+
+    Reports over the same unchanged store reuse its staged intermediate
+    tables; any change to the store's files gives a fresh survey.
+    """
+    fp = None if kw else _fingerprint(store)
+    if fp is None:
+        return Survey.from_folder(spark, store, **kw)
+    key = (spark.sparkContext.applicationId, os.path.abspath(store), fp)
+    if key not in _SURVEYS:
+        _SURVEYS[key] = Survey.from_folder(spark, store)
+    return _SURVEYS[key]
 
 
 # -- current files, names and codes ------------------------------------------------------

@@ -13,6 +13,8 @@ densities are computed.
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -52,19 +54,24 @@ class Survey:
         self.year = year
         self.cruises = cruises
         self.staged = staged
+        self._stage_root: str | None = None
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Materialise a shared intermediate table in the checkpoint folder.
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise a shared intermediate table in the shared folder.
 
         Tows, kept catches, merged catches, densities and length summaries feed
-        many reports.  Staging computes each once, cuts the lineage (a lost
-        executor recomputes from the staged files, not from the raw scans) and
-        keeps downstream plans small.
+        many reports.  Staging writes each once as Parquet and reads it back:
+        the work is done once, the lineage is cut (a lost executor rereads the
+        staged files instead of recomputing from the raw scans), downstream
+        plans stay small and their scans get column pruning and pushdown.
         """
         if not self.staged:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        if self._stage_root is None:
+            self._stage_root = os.path.join(shared_dir(self.spark), f"stage-{uuid.uuid4().hex}")
+        path = os.path.join(self._stage_root, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def from_folder(cls, spark, root: str, **kwargs) -> "Survey":
@@ -87,7 +94,8 @@ class Survey:
 
     @cached_property
     def chosen_files(self) -> DataFrame:
-        return current_survey_files(self.mission_rows)
+        """One row per cruise; staged because every level's current rows depend on it."""
+        return self._stage(current_survey_files(self.mission_rows), "current_files")
 
     @cached_property
     def mission(self) -> DataFrame:
@@ -151,7 +159,7 @@ class Survey:
         t = ST.valid_tows(self.fishstation, self.mission)
         t = S.project(t, self.projection)
         t = self.strata.assign(t)
-        return self._stage(ST.with_depth_layers(t))
+        return self._stage(ST.with_depth_layers(t), "tows")
 
     # -- catches ---------------------------------------------------------------------
     @cached_property
@@ -161,7 +169,7 @@ class Survey:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return self._stage(C.impute_catch(self.kept))
+        return self._stage(C.impute_catch(self.kept), "imputed")
 
     @cached_property
     def split_keys(self) -> DataFrame:
@@ -170,7 +178,7 @@ class Survey:
     @cached_property
     def merged_parts(self) -> DataFrame:
         """Merged catch rows, one per tow and species, before the tow join."""
-        return self._stage(C.merge_catch_parts(self.imputed))
+        return self._stage(C.merge_catch_parts(self.imputed), "merged_parts")
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -189,7 +197,7 @@ class Survey:
     def density(self) -> DataFrame:
         """Swept-area density and biomass per merged, depth-checked catch row."""
         kept = self.depth_flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        return self._stage(C.add_density(kept))
+        return self._stage(C.add_density(kept), "density")
 
     # -- groups and indices ------------------------------------------------------------
     @cached_property
@@ -251,7 +259,7 @@ class Survey:
 
     @cached_property
     def length_summary(self) -> DataFrame:
-        return self._stage(L.length_class_summary(self.fish_classes))
+        return self._stage(L.length_class_summary(self.fish_classes), "length_summary")
 
     @cached_property
     def corrected_density(self) -> DataFrame:
