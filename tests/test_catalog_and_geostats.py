@@ -118,3 +118,20 @@ def test_kriging_flags_too_few_points(spark):
                                                     F.lit(0.0).alias("y"),
                                                     F.lit("S").alias("stratum"))).collect()
     assert len(rows) == 1 and rows[0]["status"].startswith("failed")
+
+
+def test_kriging_flags_groups_above_the_exact_limit(spark):
+    # Made-up observations: four points, one more than the limit passed below.
+    obs = spark.createDataFrame(
+        [(2020, "126417", i, i, float(x), float(y), 1.0 + i)
+         for i, (x, y) in enumerate([(0, 0), (100, 0), (0, 100), (100, 100)])],
+        "survey_year int, aphia string, serialnumber long, station int, x double, y double, z double")
+    model = spark.createDataFrame([(2020, "126417", "Exp", 0.0, 1.0, 1000.0, "ok")],
+                                  "survey_year int, aphia string, model string, nugget double, "
+                                  "psill double, range double, status string")
+    grid = lambda g: g.select("survey_year", "aphia", F.lit(50.0).alias("x"), F.lit(50.0).alias("y"),
+                              F.lit("S").alias("stratum"))
+    rows = GS.krige(obs, model, grid, tiles=2, max_points=3).collect()
+    assert len(rows) == 1 and rows[0]["status"].startswith("failed: more than 3")
+    ok = GS.krige(obs, model, grid, tiles=2, max_points=4).collect()
+    assert len(ok) == 1 and ok[0]["status"] == "ok" and ok[0]["prediction"] is not None
