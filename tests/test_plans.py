@@ -10,6 +10,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
@@ -60,3 +61,19 @@ def test_year_filter_and_columns_reach_the_scan(spark, store):
         schema = s.split("ReadSchema:")[1]
         assert "length:double" in schema
         assert "individualweight" not in schema and "individualvolume" not in schema
+
+
+def test_broadcast_only_within_the_size_bounds(spark):
+    from trawlspark.operators.dimensions import checked_broadcast
+    rules = spark.createDataFrame([(i, f"rule {i}") for i in range(5)], "k int, v string")
+    facts = spark.range(20).select((F.col("id") % 7).cast("int").alias("k"))
+
+    def hinted(df):
+        return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    small = checked_broadcast(rules)
+    by_rows = checked_broadcast(rules, max_rows=4)
+    by_bytes = checked_broadcast(rules, max_bytes=10)
+    assert hinted(small) and not hinted(by_rows) and not hinted(by_bytes)
+    want = sorted(facts.join(rules, "k", "left").collect())
+    for side in (small, by_rows, by_bytes):
+        assert sorted(facts.join(side, "k", "left").collect()) == want

@@ -85,5 +85,8 @@ VARIOGRAM_BAND_PERCENTS = [0, 2, 4, 6, 9, 12, 15, 25, 35, 50, 65, 80, 100]
 SHIP_NAME_FIXES = {"G.O. Sars": "G.O.Sars"}
 
 # Upper bound on rows of a rule or geometry table that the jobs embed in an
-# expression or broadcast; a larger table is an input error, not a slow path.
+# expression or a pivot (a larger one is an input error) or broadcast (a larger
+# one is joined by shuffling instead).
 MAX_RULE_ROWS = 100_000
+# Upper bound on the size, as JSON text, of a table the jobs broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024

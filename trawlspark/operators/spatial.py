@@ -126,8 +126,7 @@ class StrataIndex:
             span = max(box["gx1"] - box["gx0"], box["gy1"] - box["gy0"], 1e-9)
             self.grid = (float(box["gx0"]), float(box["gy0"]), span / cells_per_side)
         self.bounds = box
-        self.cells = checked_broadcast(polygon_cells(self.polygons, self.grid),
-                                       "strata lookup cells")
+        self.cells = checked_broadcast(polygon_cells(self.polygons, self.grid))
 
     def assign(self, points: DataFrame, x: str = "x", y: str = "y",
                out: str = "stratum") -> DataFrame:

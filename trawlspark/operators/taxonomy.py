@@ -42,19 +42,17 @@ def recode_catches(catches: DataFrame, rules: DataFrame) -> DataFrame:
     category, aphia and common name.  Step 2 matches the (possibly renamed)
     category and overwrites ``aphia``, also with null.  The rule tables are
     small and size-checked, so both joins are broadcast hash joins that keep
-    the catch partitioning.
+    the catch partitioning (shuffle joins if a rule table is over the bounds).
     """
     named = checked_broadcast(
         rules.where(F.col("kind") == "code_name").select(
             F.col("tsn").alias("_r1_tsn"), F.col("norsknavn").alias("_r1_name"),
             F.col("aphia").alias("_r1_aphia"), F.col("newtsn").alias("_r1_newtsn"),
-            F.col("newcm").alias("_r1_newcm"), F.lit(True).alias("_r1_hit")),
-        "code-and-name rules")
+            F.col("newcm").alias("_r1_newcm"), F.lit(True).alias("_r1_hit")))
     code = checked_broadcast(
         rules.where(F.col("kind") == "code").select(
             F.col("tsn").alias("_r2_tsn"), F.col("aphia").alias("_r2_aphia"),
-            F.lit(True).alias("_r2_hit")),
-        "code rules")
+            F.lit(True).alias("_r2_hit")))
     cols = catches.columns
     step1 = catches.join(
         named,
@@ -80,8 +78,7 @@ def attach_scientific_names(catches: DataFrame, taxon: DataFrame) -> DataFrame:
     """Replace ``scientificname`` by the taxon name of ``aphia``, else the common name."""
     names = checked_broadcast(
         taxon.select(F.col("aphiaid").alias("_tx_aphia"),
-                     F.col("scientificname").alias("_tx_name")),
-        "taxon table")
+                     F.col("scientificname").alias("_tx_name")))
     joined = catches.join(names, catches["aphia"] == names["_tx_aphia"], "left")
     return joined.select(*[
         F.coalesce(F.col("_tx_name"), F.col("commonname")).alias("scientificname")
