@@ -164,34 +164,86 @@ def export_levels(s: Survey, out: str, filtered: bool) -> DataFrame:
 
 
 
+def write_download_status(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Write the download status of every manifest cruise by year; returns the stored table.
+
+    A cruise the catalogue does not list, or whose file is not stored, has
+    status false; the other cruises are written all the same.
+    """
+    plan = jobs.snapshot_download_plan(spark, store)
+    cols = plan.columns
+    write_by_year(plan, out)
+    return spark.read.parquet(out).select(*cols)
+
+
+TAXON_CACHE_COLUMNS = ["aphiaid", "scientificname", "origin", "added_at"]
+
+
+def append_taxon_cache(spark: SparkSession, store: str, cache_path: str) -> DataFrame:
+    """Append to the stored taxon cache what the store's catches need; returns the cache.
+
+    The cache at ``cache_path`` receives the store's own cache rows it lacks
+    and the registry rows of codes seen in current catches that neither
+    holds.  Rows are only appended, and only rows whose code the cache lacks,
+    so a rerun, also after a stop, appends nothing twice.
+    """
+    taxon = SurveyTables.from_folder(spark, store).taxon.select(*TAXON_CACHE_COLUMNS)
+    stored = read_table(spark, cache_path)
+    known = taxon.where(F.col("origin") == "cache").select("aphiaid")
+    if stored is not None:
+        known = known.unionByName(stored.select("aphiaid"))
+    seen = jobs.distinct_taxa(spark, store).select(F.col("aphia").alias("aphiaid")).distinct()
+    new_codes = seen.join(known, "aphiaid", "left_anti")
+    added = taxon.where(F.col("origin") == "cache").unionByName(
+        taxon.where(F.col("origin") == "registry").join(new_codes, "aphiaid", "left_semi"))
+    if stored is not None:
+        added = added.join(stored.select("aphiaid"), "aphiaid", "left_anti")
+    added.write.mode("append").parquet(cache_path)
+    return spark.read.parquet(cache_path).select("aphiaid", "scientificname", "origin")
+
+
 # -- entry points taking (spark, store) -----------------------------------------------------
-def _out(spark: SparkSession, name: str) -> str:
+def _out(spark: SparkSession, store: str, name: str) -> str:
+    """Output folder of one job over one store, so stores never share written tables."""
+    import hashlib
+
     from trawlspark.session import output_dir
-    return output_dir(spark, name)
+    where = store if "://" in store else os.path.abspath(store)
+    return output_dir(spark, f"{name}-{hashlib.sha1(where.encode()).hexdigest()[:12]}")
 
 
 def process_latest_year(spark: SparkSession, store: str) -> DataFrame:
     """Run the yearly method for the most recent survey year of the store."""
-    return process_year(spark, store, latest_year(spark, store), _out(spark, "process_year"))
+    return process_year(spark, store, latest_year(spark, store), _out(spark, store, "process_year"))
 
 
 def process_manifest_years(spark: SparkSession, store: str) -> DataFrame:
     """Run every manifest year in one job and return the index series."""
-    return process_all_years(spark, store, _out(spark, "process_all_years"))
+    return process_all_years(spark, store, _out(spark, store, "process_all_years"))
 
 
 def refresh_reports(spark: SparkSession, store: str) -> DataFrame:
     """Bring the stored yearly reports up to date with the store's current files."""
-    return refresh_year_reports(spark, store, _out(spark, "year_reports"))
+    return refresh_year_reports(spark, store, _out(spark, store, "year_reports"))
 
 
 def export_unfiltered(spark: SparkSession, store: str) -> DataFrame:
     """Write the four levels as read; rows written per year and level."""
     s = Survey.from_folder(spark, store)
-    return export_levels(s, _out(spark, "raw_unfiltered"), filtered=False)
+    return export_levels(s, _out(spark, store, "raw_unfiltered"), filtered=False)
 
 
 def export_filtered(spark: SparkSession, store: str) -> DataFrame:
     """Write the four levels after corrections and filters; rows written per year and level."""
     s = Survey.from_folder(spark, store)
-    return export_levels(s, _out(spark, "raw_filtered"), filtered=True)
+    return export_levels(s, _out(spark, store, "raw_filtered"), filtered=True)
+
+
+def download_status(spark: SparkSession, store: str) -> DataFrame:
+    """Write and return the download status of the store's manifest cruises."""
+    return write_download_status(spark, store, _out(spark, store, "download_status"))
+
+
+def refresh_taxon_cache(spark: SparkSession, store: str) -> DataFrame:
+    """Bring the stored taxon cache up to date with the store's catches."""
+    return append_taxon_cache(spark, store, _out(spark, store, "taxon_cache"))
