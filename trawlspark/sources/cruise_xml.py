@@ -6,6 +6,13 @@ Files are found recursively under a root whose paths end in
 ``YEAR/input/biotic/<file>.xml``.  Spark's XML source parses them with an
 explicit schema; the levels are split with ``posexplode`` so every child
 carries its parents' keys, the file name and its position in the file.
+
+``row_order`` numbers a level's records within their file from 0, in
+document order (missions of one file by their key).  A file is one parsed
+record, so ranking its missions, tows and catches stays within that record's
+size; specimens, the largest level, are numbered without ranking them: a
+specimen's number is the count of specimens in earlier catches of its file
+plus its position within its catch.
 """
 
 from __future__ import annotations
@@ -73,6 +80,15 @@ def _running_order(df: DataFrame, *order_cols: str) -> DataFrame:
     return df.withColumn("row_order", (F.row_number().over(w) - 1).cast("long"))
 
 
+def _specimens_before(catches: DataFrame, *order_cols: str) -> DataFrame:
+    """Add ``_off``: the number of specimens in the file's earlier catches."""
+    n = F.when(F.col("c.individual").isNull(), F.lit(0)).otherwise(F.size("c.individual"))
+    w = Window.partitionBy("source_file").orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return catches.withColumn("_n", n.cast("long")) \
+        .withColumn("_off", F.sum("_n").over(w) - F.col("_n")).drop("_n")
+
+
 def read_cruise_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four survey levels of every cruise file under ``root``."""
     raw = (spark.read.format("xml")
@@ -89,25 +105,24 @@ def read_cruise_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     raw = raw.withColumn("survey_year", F.substring("source_file", 1, 4).cast("int"))
     mkey = ["startyear", "platform", "missionnumber"]
     top = [F.col((ATTRIBUTE_PREFIX if a else "") + n).alias(n) for n, _, a in MISSION_FIELDS]
-    mission = _running_order(raw.select(*top, "survey_year", "source_file",
-                                        F.col("_path").alias("_order")), "_order").drop("_order")
+    mission = _running_order(raw.select(*top, "survey_year", "source_file"), *mkey)
     fs = raw.select(*top[:4], "survey_year", "source_file",
                     F.posexplode("fishstation").alias("_fp", "f"))
     cs = fs.select(*mkey, "missiontype", "survey_year", "source_file", "_fp",
                    F.col(f"f.{ATTRIBUTE_PREFIX}serialnumber").alias("serialnumber"),
                    F.posexplode("f.catchsample").alias("_cp", "c"))
-    ind = cs.select(*mkey, "missiontype", "survey_year", "source_file", "serialnumber", "_fp", "_cp",
-                    F.col(f"c.{ATTRIBUTE_PREFIX}catchsampleid").alias("catchsampleid"),
-                    F.posexplode("c.individual").alias("_ip", "i"))
+    ind = _specimens_before(cs, *mkey, "_fp", "_cp").select(
+        *mkey, "missiontype", "survey_year", "source_file", "serialnumber", "_off",
+        F.col(f"c.{ATTRIBUTE_PREFIX}catchsampleid").alias("catchsampleid"),
+        F.posexplode("c.individual").alias("_ip", "i"))
     fishstation = _running_order(
         fs.select(*mkey, *_fields("f", FISHSTATION_FIELDS), "survey_year", "missiontype",
-                  "source_file", "_fp"), "_fp").drop("_fp")
+                  "source_file", "_fp"), *mkey, "_fp").drop("_fp")
     catchsample = _running_order(
         cs.select(*mkey, "serialnumber", *_fields("c", CATCHSAMPLE_FIELDS), "survey_year",
-                  "missiontype", "source_file", "_fp", "_cp"), "_fp", "_cp").drop("_fp", "_cp")
-    individual = _running_order(
-        ind.select(*mkey, "serialnumber", "catchsampleid", *_fields("i", INDIVIDUAL_FIELDS),
-                   "survey_year", "missiontype", "source_file", "_fp", "_cp", "_ip"),
-        "_fp", "_cp", "_ip").drop("_fp", "_cp", "_ip")
+                  "missiontype", "source_file", "_fp", "_cp"), *mkey, "_fp", "_cp").drop("_fp", "_cp")
+    individual = ind.select(
+        *mkey, "serialnumber", "catchsampleid", *_fields("i", INDIVIDUAL_FIELDS), "survey_year",
+        "missiontype", "source_file", (F.col("_off") + F.col("_ip")).cast("long").alias("row_order"))
     return {"mission": mission, "fishstation": fishstation, "catchsample": catchsample,
             "individual": individual}
