@@ -3,9 +3,11 @@
 Catch rows are read as a file stream; tows, missions and rule tables are read
 whole.  Each micro-batch is processed in ``foreachBatch``:
 
-1. the batch is appended to an arrivals table under its own batch id
-   (overwriting that id, so a replayed batch writes the same files);
-2. the survey years the batch touches are recomputed from all arrived rows;
+1. the batch is appended to an arrivals table under its survey years and
+   its own batch id (overwriting that id, so a replayed batch writes the
+   same files);
+2. the survey years the batch touches are recomputed from all rows arrived
+   for those years, read from their folders only;
 3. those years of the density table are replaced (dynamic partition
    overwrite), which upserts merged rows by tow and species: a late part of
    an already reported species changes that row instead of adding one, and
@@ -39,11 +41,11 @@ def density_batch_writer(tables: SurveyTables, out: str):
         spark = batch.sparkSession
         (batch.withColumn("_batch", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("_batch").parquet(arrivals))
+              .partitionBy("survey_year", "_batch").parquet(arrivals))
         years = [r["survey_year"] for r in batch.select("survey_year").distinct().collect()]
         if not years:
             return
-        arrived = spark.read.parquet(arrivals).drop("_batch")
+        arrived = spark.read.parquet(arrivals).where(F.col("survey_year").isin(years)).drop("_batch")
         scoped = tables.with_tables(catchsample=arrived, **{
             lvl: tables.table(lvl) for lvl in SURVEY_LEVELS if lvl != "catchsample"})
         scoped = scoped.with_tables(**{
