@@ -81,3 +81,44 @@ def test_manifest_round_trip(spark, store, tmp_path):
     path.write_text(buf.getvalue(), encoding="utf-8")
     cols = ["survey_year", "cruise", "ship", "snapshot"]
     assert _rows(read_manifest(spark, str(path)), cols) == _rows(table.select(*cols), cols)
+
+
+def test_strata_geojson_round_trip(spark, store, tmp_path):
+    import json
+    table = SurveyTables.from_folder(spark, store).stratum_vertex
+    polys: dict = {}
+    for r in sorted(table.collect(), key=lambda r: (r["polygon_order"], r["ring"], r["vertex"])):
+        p = polys.setdefault(r["polygon_order"], {"name": r["stratum"], "rings": {}})
+        p["rings"].setdefault(r["ring"], []).append([r["x"], r["y"]])
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"stratum": p["name"], "id": k},
+         "geometry": {"type": "Polygon", "coordinates": [p["rings"][i] for i in sorted(p["rings"])]}}
+        for k, p in sorted(polys.items())]}
+    path = tmp_path / "strata.geojson"
+    path.write_text(json.dumps(doc), encoding="utf-8")
+    from trawlspark.sources.rule_files import read_strata_geojson
+    got = read_strata_geojson(spark, str(path))
+    cols = ["polygon_order", "stratum", "ring", "vertex", "x", "y"]
+    assert sorted(polys) == list(range(1, len(polys) + 1))
+    assert _rows(got, cols) == _rows(table.select(*cols), cols)
+
+
+def test_strata_geojson_multipolygon(spark, tmp_path):
+    import json
+    from trawlspark.sources.rule_files import read_strata_geojson
+    # Made-up layer: a square with a hole, then a two-part polygon named by a number.
+    square = [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 1]]]
+    parts = [[[[10, 0], [11, 0], [11, 1], [10, 0]]], [[[20, 0], [21, 0], [21, 1], [20, 0]]]]
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"name": "Holed"},
+         "geometry": {"type": "Polygon", "coordinates": square}},
+        {"type": "Feature", "properties": {"name": 7},
+         "geometry": {"type": "MultiPolygon", "coordinates": parts}}]}
+    path = tmp_path / "strata.geojson"
+    path.write_text(json.dumps(doc), encoding="utf-8")
+    rows = read_strata_geojson(spark, str(path), name_property="name").collect()
+    summary = sorted({(r["polygon_order"], r["stratum"], r["ring"]) for r in rows})
+    assert summary == [(1, "Holed", 0), (1, "Holed", 1), (2, "7", 0), (2, "7", 1)]
+    assert len(rows) == 5 + 4 + 4 + 4
+    first_part = sorted((r["vertex"], r["x"], r["y"]) for r in rows if r["polygon_order"] == 2 and r["ring"] == 0)
+    assert first_part == [(0, 10.0, 0.0), (1, 11.0, 0.0), (2, 11.0, 1.0), (3, 10.0, 0.0)]

@@ -1,13 +1,15 @@
-"""Readers for rule tables kept as delimited text files.
+"""Readers for rule and geometry tables kept as text files.
 
 Code corrections, surveyed areas and the cruise manifest are usually kept
-as small text files beside the survey.  These readers give them the layout
-of the store tables, so they can replace those tables::
+as small delimited files beside the survey, and stratum polygons may come
+as GeoJSON.  These readers give them the layout of the store tables, so
+they can replace those tables::
 
     tables = SurveyTables.from_folder(spark, store).with_tables(
         code_fix=read_code_fixes(spark, "aphiafix.csv"),
         stratum_area=read_coverage(spark, "area-coverage.csv"),
-        cruise_manifest=read_manifest(spark, "manifest.csv"))
+        cruise_manifest=read_manifest(spark, "manifest.csv"),
+        stratum_vertex=read_strata_geojson(spark, "strata.geojson"))
 """
 
 from __future__ import annotations
@@ -68,3 +70,32 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     snapshot = F.col(c[3]) if len(c) > 3 else F.lit(None).cast("string")
     return raw.select(F.col(c[0]).cast("int").alias("survey_year"), F.col(c[1]).alias("cruise"),
                       F.col(c[2]).alias("ship"), snapshot.alias("snapshot"))
+
+
+_FEATURES = ("features array<struct<properties: map<string, string>, "
+             "geometry: struct<type: string, coordinates: string>>>")
+
+
+def read_strata_geojson(spark: SparkSession, path: str, name_property: str = "stratum") -> DataFrame:
+    """Stratum polygons of GeoJSON feature collections as a vertex table.
+
+    Each ``Polygon`` or ``MultiPolygon`` feature is one polygon, numbered
+    from 1 in file order (``polygon_order``) and named by its
+    ``name_property``.  Rings keep their order (0 is the outer ring; the rings
+    of a multi-polygon's parts follow one another) and vertices their order,
+    closing vertex included.  Coordinates are taken as projected x and y.
+    """
+    doc = spark.read.text(path, wholetext=True)
+    feats = doc.select(F.posexplode(F.from_json("value", _FEATURES)["features"]).alias("_fp", "f"))
+    geom = F.col("f.geometry")
+    rings = (F.when(geom["type"] == "Polygon",
+                    F.from_json(geom["coordinates"], "array<array<array<double>>>"))
+              .when(geom["type"] == "MultiPolygon",
+                    F.flatten(F.from_json(geom["coordinates"], "array<array<array<array<double>>>>"))))
+    polys = feats.select((F.col("_fp") + 1).cast("int").alias("polygon_order"),
+                         F.col("f.properties")[name_property].alias("stratum"),
+                         F.posexplode(rings).alias("ring", "_pts"))
+    pts = polys.select("polygon_order", "stratum", F.col("ring").cast("int").alias("ring"),
+                       F.posexplode("_pts").alias("vertex", "_p"))
+    return pts.select("polygon_order", "stratum", "ring", F.col("vertex").cast("int").alias("vertex"),
+                      F.col("_p")[0].alias("x"), F.col("_p")[1].alias("y"))
