@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trawlspark import defaults
 from trawlspark.defaults import TOW_KEY
 from trawlspark.functions.columns import swept_area_density
-from trawlspark.operators.dimensions import null_safe_join_condition
+from trawlspark.operators.dimensions import checked_broadcast, null_safe_join_condition
 
 IDENTIFIERS = ("aphia", "commonname", "scientificname")
 # Measures summed when the parts of one species in a tow are merged.
@@ -114,11 +114,11 @@ def depth_layer_flags(merged: DataFrame, limit: int = defaults.MAX_DEPTH_LAYERS)
 
     A year is checked only if at least one of its rows has more than ``limit``
     layers; then rows over the limit and rows with unknown layers go.  The
-    per-year flag is a small aggregate joined back, so no year is ever held
-    in one task.
+    per-year flag is a small aggregate, size-checked and broadcast back, so
+    no year is ever held in one task.
     """
-    years = merged.groupBy("survey_year").agg(
-        F.max(F.coalesce(F.col("layers") > limit, F.lit(False))).alias("_year_checked"))
+    years = checked_broadcast(merged.groupBy("survey_year").agg(
+        F.max(F.coalesce(F.col("layers") > limit, F.lit(False))).alias("_year_checked")))
     flagged = merged.join(years, "survey_year", "left")
     reason = (F.when(~F.col("_year_checked"), F.lit(None).cast("string"))
                .when(F.col("layers").isNull(), F.lit("null layers"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trawlspark.defaults import TOW_KEY
 from trawlspark.operators.catches import attach_by_identifiers, identifier_groups
-from trawlspark.operators.dimensions import checked_rows
+from trawlspark.operators.dimensions import checked_broadcast, checked_rows
 
 
 def group_dimension(species_group: DataFrame) -> list[tuple[str, int]]:
@@ -82,12 +82,15 @@ def species_density_matrix(density: DataFrame) -> DataFrame:
     """Tow x species density and biomass in long form, zero where a tow lacks a species.
 
     The species of a year are joined to that year's tows on ``survey_year``:
-    an equi-join whose output is exactly the matrix, no wider.
+    an equi-join whose output is exactly the matrix, no wider.  The species
+    list is small and size-checked, so it is broadcast and every partition
+    of tows is expanded where it lies; joining on the few year keys by
+    shuffling would build a whole year's matrix in one task.
     """
     sums = density.groupBy(*TOW_KEY, "scientificname").agg(
         F.sum("density").alias("_d"), F.sum("biomass").alias("_b"))
     tows = density.select(*TOW_KEY).distinct()
-    species = density.select("survey_year", "scientificname").distinct()
+    species = checked_broadcast(density.select("survey_year", "scientificname").distinct())
     dense = tows.join(species, "survey_year")
     cond = [dense[c] == sums[c] for c in TOW_KEY] + \
         [dense["scientificname"].eqNullSafe(sums["scientificname"])]

@@ -24,6 +24,7 @@ from trawlspark.operators import groups as G
 from trawlspark.operators import lengths as L
 from trawlspark.operators import quality as Q
 from trawlspark.operators import stations as ST
+from trawlspark.operators.dimensions import checked_broadcast
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 from trawlspark.sources.tables import SurveyTables
@@ -90,7 +91,10 @@ def process_year(spark: SparkSession, store: str, year: int, out: str) -> DataFr
 
 
 def _all_years(s: Survey, out: str) -> DataFrame:
+    # Failing years are at most one row per year: checked and broadcast, so
+    # removing them from a report never gathers a year into one task.
     bad = s.failing_years.checkpoint(eager=True) if s.staged else s.failing_years
+    bad = checked_broadcast(bad.select("survey_year").distinct())
     write_by_year(s.unresolved, os.path.join(out, "unresolved_names"))
     write_by_year(s.reconciliation, os.path.join(out, "merge_reconciliation"))
     for name, df in _reports(s).items():
