@@ -87,6 +87,22 @@ def test_fit_recovers_exponential_model(spark):
     assert fit["psill"] == pytest.approx(1.3, abs=1e-9)
 
 
+def test_fit_refines_a_range_between_coarse_candidates(spark):
+    # Made-up semivariances of an exponential model whose range lies between
+    # two coarse candidates (0.21523 and 0.24751 of the cutoff).
+    h = np.linspace(2000, 60000, 12)
+    gamma = 0.2 + 1.3 * (1 - np.exp(-h / 18500))
+    rows = [(2020, "126436", k + 1, 100, float(hh), float(gg), 80000.0)
+            for k, (hh, gg) in enumerate(zip(h, gamma))]
+    v = spark.createDataFrame(rows, "survey_year int, aphia string, band int, np long, dist double, "
+                                    "gamma double, cutoff double")
+    coarse = GS.fit_variograms(v, models=["Exp"], refine_steps=0).first()
+    fine = GS.fit_variograms(v, models=["Exp"]).first()
+    assert fine["sse"] < coarse["sse"]
+    assert fine["range"] == pytest.approx(18500, rel=0.01)
+    assert abs(fine["range"] - 18500) < abs(coarse["range"] - 18500)
+
+
 def test_kriging_matches_known_values_and_honours_data(spark):
     obs = spark.createDataFrame(
         [(2020, "126436", 1, 1, 0.0, 0.0, 2.0), (2020, "126436", 2, 2, 1000.0, 0.0, 3.0),

@@ -373,11 +373,19 @@ def empirical_variogram(spark: SparkSession, store: str) -> DataFrame:
     return v.select("survey_year", "aphia", "band", "np", "dist", "gamma")
 
 
+def _band_table(obs: DataFrame) -> DataFrame:
+    """Empirical variogram, checkpointed: both fitting passes reread it.
+
+    It holds one row per group and band, so it stays small at any data size.
+    """
+    from trawlspark.operators import geostats as GS
+    return GS.empirical_variogram(obs).checkpoint(eager=True)
+
+
 def fitted_variograms(spark: SparkSession, store: str) -> DataFrame:
     """Variogram model, nugget, sill and range per year and species."""
     from trawlspark.operators import geostats as GS
-    v = GS.empirical_variogram(_observations(_survey(spark, store)))
-    return GS.fit_variograms(v)
+    return GS.fit_variograms(_band_table(_observations(_survey(spark, store))))
 
 
 def kriged_density_grid(spark: SparkSession, store: str) -> DataFrame:
@@ -385,7 +393,7 @@ def kriged_density_grid(spark: SparkSession, store: str) -> DataFrame:
     from trawlspark.operators import geostats as GS
     s = _survey(spark, store)
     obs = _observations(s)
-    fits = GS.fit_variograms(GS.empirical_variogram(obs))
+    fits = GS.fit_variograms(_band_table(obs))
     spec = S.grid_spec(s.tables.stratum_vertex)
     if spec is None:
         raise ValueError("the strata have no area to put a prediction grid on")
