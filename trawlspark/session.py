@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -64,38 +65,28 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for Python code writing beside Spark."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
-    Grouped pandas functions are defined in this package; workers import it
-    by name.  When the package is not installed on the executors it is zipped
-    once per application into the shared folder and added with ``addPyFile``.
+    Functions that run in Python workers are defined in this package, and
+    workers import it by name.  It is zipped once per application into a
+    folder of the driver's own, from which Spark hands it to the executors.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(local_path(shared_dir(spark)), f"trawlspark-{app}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="trawlspark-package-"))
+    target = os.path.join(folder, "trawlspark.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for at, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(at, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
