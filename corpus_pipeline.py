@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Packed rows of token ids."""
-    return packed_rows(docs, default_tokenizer(), END_OF_TEXT)
+    return packed_rows(docs, default_tokenizer("byte_bpe_50k.tiktoken"), END_OF_TEXT)
 
 
 STAGES = [

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,14 +88,10 @@ class Piece:
 def document_ids(data: np.ndarray, offsets: np.ndarray, encode: Encoder) -> list[np.ndarray]:
     """Token ids of each text."""
     pieces = cut_pieces(data, offsets, encode)
-    hashes, first, inverse = np.unique(pieces.hash, return_index=True, return_inverse=True)
-    known = encode.piece_ids(hashes, lambda i: pieces.piece(first[i]))
-    length = np.fromiter(map(len, known), np.int64, len(known))
-    flat = np.fromiter(chain.from_iterable(known), np.int32, int(length.sum()))
-    begin = (np.cumsum(length) - length)[inverse]
-    length = length[inverse]
+    number = encode.numbers(pieces.hash, pieces.piece)
+    length = encode.length[number]
     upto = np.concatenate([[0], np.cumsum(length)])
-    ids = flat[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], length)]
+    ids = encode.ids[np.arange(upto[-1]) + np.repeat(encode.begin[number] - upto[:-1], length)]
     out = np.split(ids, upto[pieces.first[1:-1]])
     for i, whole in zip(pieces.whole, encode.encode([pieces.document(i) for i in pieces.whole])):
         out[i] = np.array(whole, np.int32)

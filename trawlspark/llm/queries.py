@@ -20,7 +20,7 @@ from trawlspark.llm.simhash import near_duplicate_groups
 from trawlspark.llm.token_counts import token_counts
 from trawlspark.llm.tokenizers_io import default_tokenizer
 
-#: Closes a document in the default tokenizer's vocabulary.
+#: Closes a document: the first id that the byte-level BPE ranks leave free.
 END_OF_TEXT = 50256
 
 
@@ -52,7 +52,7 @@ def document_tokens(spark: SparkSession, store: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, store: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
-    return packed_rows(table(spark, store, "documents"), default_tokenizer(), END_OF_TEXT)
+    return packed_rows(table(spark, store, "documents"), default_tokenizer("byte_bpe_50k.tiktoken"), END_OF_TEXT)
 
 
 def document_quality(spark: SparkSession, store: str) -> DataFrame:

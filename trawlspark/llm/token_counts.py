@@ -78,7 +78,8 @@ def frequent_pieces(texts: DataFrame, file: TokenizerFile) -> FrequentPieces:
     data = np.frombuffer("".join(words).encode(), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(w.encode()) for w in words], dtype=np.int64)])
     pieces = cut_pieces(data, offsets, encode)
-    counts = np.array([len(ids) for ids in encode.piece_ids(pieces.hash, pieces.piece)], np.int64)
+    number = encode.numbers(pieces.hash, pieces.piece)
+    counts = encode.length[number]
     return FrequentPieces.build(pieces.hash, counts)
 
 
@@ -102,9 +103,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str
                 pieces = cut_pieces(data, offsets, encode)
                 tokens, missing = table.value.look_up(pieces.hash)
                 place = np.flatnonzero(missing)
-                hashes, first, inverse = np.unique(pieces.hash[place], return_index=True, return_inverse=True)
-                known = encode.piece_ids(hashes, lambda i: pieces.piece(place[first[i]]))
-                tokens[place] = np.fromiter(map(len, known), np.int64, len(known))[inverse]
+                number = encode.numbers(pieces.hash[place], lambda i: pieces.piece(place[i]))
+                tokens[place] = encode.length[number]
                 total = per_text(tokens, pieces.first)
                 for i, ids in zip(pieces.whole, encode.encode([pieces.document(i) for i in pieces.whole])):
                     total[i] = len(ids)

@@ -10,6 +10,7 @@ the library's Unicode version, go through the library whole.
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import unicodedata
@@ -24,12 +25,19 @@ from trawlspark.llm.words import hash_spans
 
 LETTER, NUMBER, SIGN, SPACE, UNSURE = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+#: How byte-level BPE cuts a text, for tokenizers that come as a list of ranks.
+PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 400_000
+SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's file as bytes, small enough to travel with the tasks."""
+    """A tokenizer's file as bytes, small enough to travel with the tasks.
+
+    Its ending names the library: ``.json`` tokenizers, ``.tiktoken`` tiktoken,
+    ``.model`` sentencepiece.
+    """
 
     name: str
     content: bytes
@@ -99,11 +107,17 @@ class Encoder:
     def __init__(self, file: TokenizerFile, special_as_text: bool):
         self.special: list[str] = []
         self.by_piece = False
-        self.pieces: dict[int, tuple[int, ...]] = {}
+        self.forget()
         if file.name.endswith(".model"):
             import sentencepiece
             self.model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self.encode = lambda texts: self.model.encode(texts, num_threads=1)
+        elif file.name.endswith(".tiktoken"):
+            import tiktoken
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.content.splitlines())}
+            self.model = tiktoken.Encoding(file.name, pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
+            self.encode = lambda texts: [self.model.encode_ordinary(text) for text in texts]
+            self.by_piece = True
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
@@ -119,15 +133,40 @@ class Encoder:
             self.by_piece = (rules["normalizer"] is None and cut.get("type") == "ByteLevel"
                              and cut.get("use_regex", True) and not cut.get("add_prefix_space", True))
 
-    def piece_ids(self, hashes: np.ndarray, text_of) -> list[tuple[int, ...]]:
-        """Token ids of distinct pieces; ``text_of(i)`` is the text of piece ``i``."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.pieces]
-        for i, ids in zip(new, self.encode([text_of(i) for i in new]) if new else ()):
-            self.pieces[keys[i]] = tuple(ids)
-        return [self.pieces[key] for key in keys]
+    def forget(self) -> None:
+        """Start with an empty cache: pieces by hash, and by slot for those that came first."""
+        self.known: dict[int, int] = {}
+        self.slot_key, self.slot_piece = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
+        self.ids, self.begin, self.length = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def numbers(self, hashes: np.ndarray, text_of) -> np.ndarray:
+        """Each piece's number in ``begin`` and ``length``; ``text_of(i)`` is the text of piece ``i``.
+
+        Frequent pieces are found in their slots; the rest one by one.
+        """
+        if len(self.known) > CACHED_PIECES:
+            self.forget()
+        slot = hashes >> np.uint64(64 - SLOT_BITS)
+        out = self.slot_piece[slot].astype(np.int64)
+        place = np.flatnonzero(self.slot_key[slot] != hashes)
+        if not len(place):
+            return out
+        rest, first, inverse = np.unique(hashes[place], return_index=True, return_inverse=True)
+        keys = rest.tolist()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        if new:
+            found = self.encode([text_of(int(place[first[i]])) for i in new])
+            self.known.update(zip([keys[i] for i in new], range(len(self.known), len(self.known) + len(new))))
+            length = np.fromiter(map(len, found), np.int64, len(found))
+            self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
+            self.length = np.concatenate([self.length, length])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(length.sum()))])
+            taken = rest[new]
+            slot, number = taken >> np.uint64(64 - SLOT_BITS), np.array([self.known[keys[i]] for i in new])
+            free = self.slot_key[slot] == 0
+            self.slot_piece[slot[free]], self.slot_key[slot[free]] = number[free], taken[free]
+        out[place] = np.array([self.known[key] for key in keys])[inverse]
+        return out
 
 
 @lru_cache(4)
