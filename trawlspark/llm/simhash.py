@@ -29,6 +29,7 @@ from trawlspark.llm.words import text_groups
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+SALTS = 16
 #: First bit and number of bits of the segments.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
@@ -133,8 +134,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     named = (smallest.join(groups, smallest.fingerprint == groups.node, "left")
              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group_print")))
-    least = named.groupBy("group_print").agg(F.min("least_id").alias("component_id"))
-    names = saved(named.join(least, "group_print").select("fingerprint", "component_id", "group_print"))
+    # A group of very many different near copies is dealt to several tasks by a second key.
+    salt = F.pmod(F.xxhash64("fingerprint"), F.lit(SALTS)).alias("salt")
+    least = (named.groupBy("group_print").agg(F.min("least_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("group_print", "component_id", F.explode(F.sequence(
+                 F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")))
+    names = saved(named.select("*", salt).join(least, ["group_print", "salt"], "left").select(
+        "fingerprint", F.coalesce("component_id", "least_id").alias("component_id"), "group_print"))
     return signed.join(names, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id",
                                                     "group_print")
 
