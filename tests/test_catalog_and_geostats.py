@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,18 +137,31 @@ def test_kriging_flags_too_few_points(spark):
     assert len(rows) == 1 and rows[0]["status"].startswith("failed")
 
 
-def test_kriging_flags_groups_above_the_exact_limit(spark):
-    # Made-up observations: four points, one more than the limit passed below.
+def test_groups_solved_by_iteration_equal_the_direct_solution(spark):
+    # Made-up observations on an uneven lattice.
     obs = spark.createDataFrame(
-        [(2020, "126417", i, i, float(x), float(y), 1.0 + i)
-         for i, (x, y) in enumerate([(0, 0), (100, 0), (0, 100), (100, 100)])],
+        [(2020, "126417", i, i, 100.0 * (i % 4) + 7 * i, 130.0 * (i // 4), 1.0 + (i * 7 % 5)) for i in range(12)],
         "survey_year int, aphia string, serialnumber long, station int, x double, y double, z double")
-    model = spark.createDataFrame([(2020, "126417", "Exp", 0.0, 1.0, 1000.0, "ok")],
+    model = spark.createDataFrame([(2020, "126417", "Exp", 0.1, 1.0, 150.0, "ok")],
                                   "survey_year int, aphia string, model string, nugget double, "
                                   "psill double, range double, status string")
-    grid = lambda g: g.select("survey_year", "aphia", F.lit(50.0).alias("x"), F.lit(50.0).alias("y"),
-                              F.lit("S").alias("stratum"))
-    rows = GS.krige(obs, model, grid, tiles=2, max_points=3).collect()
-    assert len(rows) == 1 and rows[0]["status"].startswith("failed: more than 3")
-    ok = GS.krige(obs, model, grid, tiles=2, max_points=4).collect()
-    assert len(ok) == 1 and ok[0]["status"] == "ok" and ok[0]["prediction"] is not None
+    grid = lambda g: g.select("survey_year", "aphia", F.explode(F.array(F.lit(50.0), F.lit(205.0))).alias("x"),
+                              F.lit(60.0).alias("y"), F.lit("S").alias("stratum"))
+    asked = obs.select("survey_year", "aphia").union(spark.createDataFrame([(2021, "1")], "survey_year int, aphia string"))
+    direct = {r.x: r for r in GS.krige(obs, model, grid, tiles=2, groups=asked).collect()}
+    iterated = {r.x: r for r in GS.krige(obs, model, grid, tiles=2, direct_points=5, groups=asked).collect()}
+    assert set(direct) == set(iterated) == {50.0, 205.0, None}
+    assert direct[None].survey_year == 2021 and direct[None].status.startswith("failed")
+    for x in (50.0, 205.0):
+        assert iterated[x].status == "ok" and iterated[x].prediction == pytest.approx(direct[x].prediction, abs=1e-6)
+
+
+def test_a_large_group_is_solved_without_storing_its_system():
+    # Made-up observations: more points than are solved directly.
+    rng = np.random.default_rng(8)
+    x, y = rng.random((2, 700)) * 1e5
+    pdf = pd.DataFrame({"survey_year": 2020, "aphia": "1", "x": x, "y": y, "z": np.sin(x / 2e4), "model": "Exp",
+                        "nugget": 0.5, "psill": 0.5, "range": 3000.0})
+    solved = GS._solve_dual(pdf, 300)
+    assert len(solved) == len(x) + 1 and set(solved["status"]) == {"ok"}
+    assert np.allclose(solved["c"], GS._solve_dual(pdf, 1000)["c"], atol=1e-6)

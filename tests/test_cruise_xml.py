@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from trawlspark.sources.cruise_xml import read_cruise_files
+import re
+
+from trawlspark.sources.cruise_xml import cruise_levels, level_records, read_cruise_files
 
 # Made-up cruise files: the second mission of the first file comes first in
 # the document, a catch has no fish, and one tow has no catch at all.
@@ -59,21 +61,31 @@ def test_levels_keys_and_record_positions(spark, tmp_path):
 
     missions = {(r["source_file"], r["missionnumber"]): r for r in levels["mission"].collect()}
     assert {k: (v["row_order"], v["cruise"], v["survey_year"]) for k, v in missions.items()} == {
-        (a, 1): (0, "2020000001", 2020), (a, 2): (1, "2020000002", 2020),
+        (a, 2): (0, "2020000002", 2020), (a, 1): (1, "2020000001", 2020),
         (f"2021/input/biotic/{NAME_B}", 1): (0, "2021000001", 2021)}
 
     tows = {(r["missionnumber"], r["serialnumber"]): r["row_order"]
             for r in levels["fishstation"].collect() if r["source_file"] == a}
-    assert tows == {(1, 10): 0, (1, 11): 1, (2, 20): 2}
+    assert tows == {(2, 20): 0, (1, 10): 1, (1, 11): 2}
 
     catches = {(r["missionnumber"], r["serialnumber"], r["catchsampleid"]): r["row_order"]
                for r in levels["catchsample"].collect() if r["source_file"] == a}
-    assert catches == {(1, 10, 1): 0, (1, 10, 2): 1, (1, 10, 3): 2, (2, 20, 1): 3}
+    assert catches == {(2, 20, 1): 0, (1, 10, 1): 1, (1, 10, 2): 2, (1, 10, 3): 3}
 
     fish = sorted((r["source_file"] == a, r["row_order"], r["missionnumber"], r["serialnumber"],
                    r["catchsampleid"], r["specimenid"], r["length"])
                   for r in levels["individual"].collect())
     assert fish == [
         (False, 0, 1, 5, 7, 9, 0.61),
-        (True, 0, 1, 10, 1, 1, 0.25), (True, 1, 1, 10, 3, 1, 0.5), (True, 2, 1, 10, 3, 2, None),
-        (True, 3, 2, 20, 1, 1, 0.31), (True, 4, 2, 20, 1, 2, 0.42)]
+        (True, 0, 2, 20, 1, 1, 0.31), (True, 1, 2, 20, 1, 2, 0.42),
+        (True, 2, 1, 10, 1, 1, 0.25), (True, 3, 1, 10, 3, 1, 0.5), (True, 4, 1, 10, 3, 2, None)]
+
+
+def test_stored_files_keep_every_record(spark, store):
+    files = spark.read.parquet(f"{store}/cruise_files.parquet")
+    levels = cruise_levels(files)
+    text = " ".join(r.xml for r in files.collect())
+    for name, df in levels.items():
+        assert df.count() == len(re.findall(f"<{name}[ >]", text))
+        assert df.select("source_file", "row_order").distinct().count() == df.count()
+    assert level_records(levels).where("survey_year is null or platform is null").count() == 0

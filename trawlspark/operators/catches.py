@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trawlspark import defaults
 from trawlspark.defaults import TOW_KEY
 from trawlspark.functions.columns import swept_area_density
-from trawlspark.operators.dimensions import checked_broadcast, null_safe_join_condition
+from trawlspark.operators.dimensions import checked_broadcast, checked_rows, null_safe_join_condition
 
 IDENTIFIERS = ("aphia", "commonname", "scientificname")
 # Measures summed when the parts of one species in a tow are merged.
@@ -55,14 +55,13 @@ def keep_catches(catches: DataFrame, species_group: DataFrame,
     """Catches of fish groups 10 or 13, or of the krill, amphipod and jellyfish groups."""
     groups = defaults.KEPT_CATCH_GROUPS if groups is None else groups
     alias_groups = defaults.KEPT_ALIAS_GROUPS if alias_groups is None else alias_groups
-    aliases = species_group.where(F.col("group").isin(*alias_groups))
-    idcols = [f"_id_{c}" for c in IDENTIFIERS]
-    matched = identifier_groups(catches, aliases).select(*idcols).distinct() \
-        .withColumn("_alias_hit", F.lit(True))
-    left = catches.select("*", *lowered_identifiers(catches))
-    joined = left.join(matched, null_safe_join_condition(left, matched, idcols), "left")
-    keep = F.col("group").isin(*groups) | F.col("_alias_hit").isNotNull()
-    return joined.where(keep).select(*[left[c] for c in catches.columns])
+    aliases = [r[0] for r in checked_rows(
+        species_group.where(F.col("group").isin(*alias_groups) & F.col("alias").isNotNull())
+        .select(F.lower("alias")).distinct(), "aliases of the kept groups")]
+    keep = F.coalesce(F.col("group").isin(*groups), F.lit(False))
+    for name in IDENTIFIERS:
+        keep |= F.coalesce(F.lower(name).isin(aliases), F.lit(False))
+    return catches.where(keep)
 
 
 def impute_catch(catches: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def assign_groups(density: DataFrame, species_group: DataFrame) -> DataFrame:
     The catch's own ``group`` code is replaced by the reporting group.
     """
     rows = density.drop("group", "group_order")
-    matched = identifier_groups(rows, species_group)
+    matched = checked_broadcast(identifier_groups(rows, species_group))
     return attach_by_identifiers(rows, matched)
 
 

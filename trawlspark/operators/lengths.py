@@ -160,42 +160,53 @@ def _unique_labels(values: list[str]) -> dict[str, str]:
 LENGTH_MEASURES = ["n", "proportion", "lengthdistribution", "sum_keff", "lengthdistribution_keff"]
 
 
+NO_LENGTH = "no length"
+
+
 def length_class_matrix(summary: DataFrame, order: DataFrame) -> DataFrame:
     """Wide tables: one row per tow, species and measure, one column per length class.
 
-    Columns follow the numeric class order.  The class list is small (one per
-    half centimetre) and is size-checked before it becomes pivot values.
+    Columns follow the numeric class order, and fish without a length have the
+    last one.  A class that a tow lacks is 0; a measure that can't be computed
+    for a class stays null.  The class list is small (one per half centimetre)
+    and is size-checked before it becomes pivot values.
     """
     labels = [r["lengthgroup"] for r in checked_rows(
         order.groupBy("lengthgroup").agg(F.min("lgr").alias("lgr")).orderBy("lgr"),
-        "length classes")]
-    keys = ["survey_year", "platformname", "station", "serialnumber", "aphia", "scientificname"]
-    long = summary.where(F.col("lgr").isNotNull()).select(
-        *keys, "lengthgroup",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"),
-                                     F.col(m).cast("double").alias("value"))
-                            for m in LENGTH_MEASURES])).alias("_m"))
-    long = long.select(*keys, "lengthgroup", "_m.measure", "_m.value")
-    return long.groupBy(*keys, "measure").pivot("lengthgroup", labels).agg(F.sum("value"))
+        "length classes")] + [NO_LENGTH]
+    group = F.coalesce("lengthgroup", F.lit(NO_LENGTH))
+    # A measure that can't be computed is NaN here, to tell it from an absent class.
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(m).cast("double"), F.lit(float("nan")))
+                                  .alias("value")) for m in LENGTH_MEASURES])
+    long = summary.select(*SUMMARY_TOW_KEY, group.alias("_class"), F.explode(measures).alias("_m")).select(
+        *SUMMARY_TOW_KEY, "_class", "_m.*")
+    wide = long.groupBy(*SUMMARY_TOW_KEY, "measure").pivot("_class", labels).agg(F.sum("value"))
+    return wide.select(*SUMMARY_TOW_KEY, "measure", *(
+        F.when(~F.isnan(F.coalesce(F.col(f"`{c}`"), F.lit(0.0))), F.coalesce(F.col(f"`{c}`"), F.lit(0.0))).alias(c)
+        for c in labels))
+
+
+NO_NAME = "no name"
 
 
 def transpose_frequency(freq: DataFrame) -> DataFrame:
-    """Length classes as rows and species as columns, plain and corrected percentages."""
-    names = [r["scientificname"] for r in checked_rows(
-        freq.select("scientificname").distinct().where(F.col("scientificname").isNotNull())
-        .orderBy("scientificname"), "species names")]
+    """Length classes as rows and species as columns, plain and corrected percentages.
+
+    A class that a species lacks in a year is 0 % if the species has other
+    classes with a percentage that year, else null.  Fish without a scientific
+    name share the last column.
+    """
+    freq = freq.withColumn("_name", F.coalesce("scientificname", F.lit(NO_NAME)))
+    names = [r["_name"] for r in checked_rows(
+        freq.select("_name").distinct().orderBy(F.col("_name") == NO_NAME, "_name"), "species names")]
     labels = _unique_labels(names)
-    long = freq.select(
-        "survey_year", "lgr", "lengthgroup", "scientificname",
-        F.explode(F.array(
-            F.struct(F.lit("percent").alias("measure"), F.col("percent").alias("value")),
-            F.struct(F.lit("percent_keff").alias("measure"),
-                     F.col("percent_keff").alias("value")))).alias("_m"))
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("percent", "percent_keff")])
     label_map = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(labels[n]))])
-    long = long.select("survey_year", "lgr", "lengthgroup",
-                       F.try_element_at(label_map, F.col("scientificname")).alias("_species"),
-                       "_m.measure", "_m.value")
+    long = freq.select("survey_year", "lgr", "lengthgroup", F.explode(measures).alias("_m"),
+                       F.try_element_at(label_map, F.col("_name")).alias("_species")).select("*", "_m.*").drop("_m")
     ordered = [labels[n] for n in names]
-    return long.groupBy("survey_year", "measure", "lgr", "lengthgroup") \
-        .pivot("_species", ordered).agg(F.sum("value"))
-
+    wide = long.groupBy("survey_year", "measure", "lgr", "lengthgroup").pivot("_species", ordered).agg(F.sum("value"))
+    year = Window.partitionBy("survey_year", "measure")
+    return wide.select("survey_year", "measure", "lgr", "lengthgroup", *(
+        F.coalesce(F.col(f"`{c}`"), F.when(F.count(F.col(f"`{c}`")).over(year) > 0, F.lit(0.0))).alias(c)
+        for c in ordered))

@@ -36,6 +36,14 @@ def merge_reconciliation(imputed: DataFrame, split_keys: DataFrame, merged: Data
     return j.withColumn("ok", F.col("rows_out") == F.col("expected_out"))
 
 
+def reconciled(checks: DataFrame) -> DataFrame:
+    """``checks`` as they are, unless a year isn't ok."""
+    failed = [r.survey_year for r in checks.where(~F.col("ok")).orderBy("survey_year").limit(20).collect()]
+    if failed:
+        raise SurveyCheckFailed(f"merged catch counts do not reconcile in {failed}")
+    return checks
+
+
 def missing_density(density: DataFrame) -> DataFrame:
     """Density rows whose density could not be computed, with the first reason that applies."""
     return density.where(F.col("density").isNull()).select(

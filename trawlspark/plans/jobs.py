@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlspark.defaults import CATCH_KEY, KEFF_SPECIES, TOW_KEY
-from trawlspark.functions.columns import decade_class
+from trawlspark.defaults import CATCH_KEY, TOW_KEY
 from trawlspark.operators import groups as G
 from trawlspark.operators import lengths as L
 from trawlspark.operators import quality as Q
@@ -179,8 +178,8 @@ def merged_catch_parts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def merge_reconciliation(spark: SparkSession, store: str) -> DataFrame:
-    """Per-year check that merging left one row per tow and species."""
-    return _survey(spark, store).reconciliation
+    """Per-year check that merging left one row per tow and species; a year that fails it stops the job."""
+    return Q.reconciled(_survey(spark, store).reconciliation)
 
 
 def depth_layer_rejects(spark: SparkSession, store: str) -> DataFrame:
@@ -321,23 +320,12 @@ def length_frequency_table(spark: SparkSession, store: str) -> DataFrame:
 # -- maps ----------------------------------------------------------------------------------
 def density_map_layer(spark: SparkSession, store: str) -> DataFrame:
     """Corrected density per tow and species with position and decade class."""
-    s = _survey(spark, store)
-    d = s.corrected_density.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    d = s.projected(d)
-    return d.select("survey_year", "serialnumber", "station", "platformname", "aphia",
-                    "scientificname", "lat", "lon", "x", "y", "density_keff",
-                    decade_class("density_keff").alias("decade_class"))
+    return _survey(spark, store).density_map
 
 
 def length_map_layer(spark: SparkSession, store: str) -> DataFrame:
     """Measured and corrected numbers by tow position and length class."""
-    s = _survey(spark, store)
-    d = s.length_summary.where(F.col("aphia").isin(*KEFF_SPECIES) & F.col("lgr").isNotNull()
-                               & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    d = s.projected(d)
-    return d.select("survey_year", "serialnumber", "station", "platformname", "aphia",
-                    "scientificname", "lat", "lon", "x", "y", "lgr", "n",
-                    F.col("lengthdistribution_keff").alias("corrected"))
+    return _survey(spark, store).length_map
 
 
 # -- geometry ------------------------------------------------------------------------------
@@ -397,7 +385,14 @@ def kriged_density_grid(spark: SparkSession, store: str) -> DataFrame:
     spec = S.grid_spec(s.tables.stratum_vertex)
     if spec is None:
         raise ValueError("the strata have no area to put a prediction grid on")
-    return GS.krige(obs, fits, lambda groups: S.lattice(groups, spec, s.strata))
+    return GS.krige(obs, fits, lambda groups: S.lattice(groups, spec, s.strata), groups=s.corrected_density)
+
+
+# -- cruise files ----------------------------------------------------------------------------
+def cruise_file_records(spark: SparkSession, store: str) -> DataFrame:
+    """Every record of the stored cruise files with its level, keys and position."""
+    from trawlspark.sources import cruise_xml as X
+    return X.level_records(X.cruise_levels(spark.read.parquet(os.path.join(store, "cruise_files.parquet"))))
 
 
 # -- catalogue and manifest ------------------------------------------------------------------

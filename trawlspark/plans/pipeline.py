@@ -19,18 +19,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlspark.defaults import MISSION_KEY, TOW_KEY
+from trawlspark.defaults import TOW_KEY
 from trawlspark.operators import groups as G
 from trawlspark.operators import lengths as L
 from trawlspark.operators import quality as Q
-from trawlspark.operators import stations as ST
 from trawlspark.operators.dimensions import checked_broadcast
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 from trawlspark.sources.tables import SurveyTables
-from trawlspark.sources.writers import counts_by_year, read_table, write_by_year
+from trawlspark.sources.writers import counts_by_year, empty_years, read_table, write_by_year
 
 LEVEL_DROP = ["missiontype", "source_file", "row_order"]
+INDEX_COLUMNS = ["survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff"]
 LEVELS = ["mission", "fishstation", "catchsample", "individual"]
 
 
@@ -52,8 +52,10 @@ def _reports(s: Survey) -> dict[str, DataFrame]:
         "corrected_tow_density": s.corrected_density,
         "length_frequency": s.length_frequency,
         "tow_map_layer": s.tows.select(*TOW_KEY, "platformname", "lat", "lon", "x", "y", "stratum"),
-        "density_map_layer": s.projected(
-            s.corrected_density.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())),
+        "density_map_layer": s.density_map,
+        "length_map_layer": s.length_map,
+        **{f"raw_unfiltered/{level}": df.drop(*LEVEL_DROP) for level, df in s.raw_levels.items()},
+        **{f"raw_filtered/{level}": df.drop(*LEVEL_DROP) for level, df in s.filtered_levels.items()},
     }
 
 
@@ -75,31 +77,40 @@ def latest_year(spark: SparkSession, store: str) -> int:
 def process_year(spark: SparkSession, store: str, year: int, out: str) -> DataFrame:
     """Every report of one survey year, written under ``out``; returns its indices.
 
-    Raw exports come first, then the checks (nothing else is written for a
-    failing year), then all reports.
+    The checks come first: a year that fails one is written nowhere.
     """
-    tables = SurveyTables.from_folder(spark, store)
-    s = Survey(tables, year=year)
-    export_levels(s, os.path.join(out, "raw_unfiltered"), filtered=False)
+    s = Survey(SurveyTables.from_folder(spark, store), year=year)
     _check_year(s)
-    export_levels(s, os.path.join(out, "raw_filtered"), filtered=True)
     for name, df in _reports(s).items():
-        write_by_year(df, os.path.join(out, name))
+        path = os.path.join(out, name)
+        write_by_year(df, path)
+        if not df.limit(1).count():
+            empty_years(spark, path, [year])
     return spark.read.parquet(os.path.join(out, "survey_indices")) \
-        .where(F.col("survey_year") == year) \
-        .select("survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff")
+        .where(F.col("survey_year") == year).select(*INDEX_COLUMNS)
+
 
+def _all_years(s: Survey, out: str, asked: list[int] | None = None) -> None:
+    """Write every report of all years that pass the checks.
 
-def _all_years(s: Survey, out: str) -> DataFrame:
+    ``asked`` are the years to bring up to date, all years by default.  Rows
+    that a report still holds of such a year from an earlier run, though the
+    year now fails or has none, are replaced by nothing.
+    """
     # Failing years are at most one row per year: checked and broadcast, so
     # removing them from a report never gathers a year into one task.
     bad = s.failing_years.checkpoint(eager=True) if s.staged else s.failing_years
     bad = checked_broadcast(bad.select("survey_year").distinct())
-    write_by_year(s.unresolved, os.path.join(out, "unresolved_names"))
-    write_by_year(s.reconciliation, os.path.join(out, "merge_reconciliation"))
-    for name, df in _reports(s).items():
-        write_by_year(df.join(bad, "survey_year", "left_anti"), os.path.join(out, name))
-    return s.indices
+    reports = {name: df.join(bad, "survey_year", "left_anti") for name, df in _reports(s).items()}
+    reports |= {"unresolved_names": s.unresolved, "merge_reconciliation": s.reconciliation}
+    for name, df in reports.items():
+        path = os.path.join(out, name)
+        stored = read_table(s.spark, path)
+        before = set() if stored is None else {r[0] for r in stored.select("survey_year").distinct().collect()}
+        write_by_year(df, path)
+        old = before if asked is None else before & set(asked)
+        if old:
+            empty_years(s.spark, path, old - {r[0] for r in df.select("survey_year").distinct().collect()})
 
 
 def process_all_years(spark: SparkSession, store: str, out: str) -> DataFrame:
@@ -107,8 +118,7 @@ def process_all_years(spark: SparkSession, store: str, out: str) -> DataFrame:
     tables = SurveyTables.from_folder(spark, store)
     s = Survey(tables, cruises=tables.cruise_manifest)
     _all_years(s, out)
-    return spark.read.parquet(os.path.join(out, "survey_indices")).select(
-        "survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff")
+    return spark.read.parquet(os.path.join(out, "survey_indices")).select(*INDEX_COLUMNS)
 
 
 def refresh_year_reports(spark: SparkSession, store: str, out: str) -> DataFrame:
@@ -132,12 +142,12 @@ def refresh_year_reports(spark: SparkSession, store: str, out: str) -> DataFrame
     if years:
         restricted = tables.with_tables(**{
             lvl: tables.table(lvl).where(F.col("survey_year").isin(years)) for lvl in LEVELS})
-        _all_years(Survey(restricted), out)
+        _all_years(Survey(restricted), out, years)
     current.write.mode("overwrite").parquet(ledger_path)
     stored = read_table(spark, os.path.join(out, "survey_indices"))
     if stored is None:
         return full.indices.where(F.lit(False))
-    return stored.select("survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff")
+    return stored.select(*INDEX_COLUMNS)
 
 
 def export_levels(s: Survey, out: str, filtered: bool) -> DataFrame:
@@ -147,22 +157,13 @@ def export_levels(s: Survey, out: str, filtered: bool) -> DataFrame:
     code.  Filtered: after code corrections and the tow and catch filters,
     children following their parents; missions are all kept.
     """
-    if filtered:
-        tows = s.fishstation.where(ST.station_filter()).join(
-            s.mission.select(*MISSION_KEY), MISSION_KEY, "left_semi")
-        catches = s.kept
-        keys = catches.select(*TOW_KEY, "catchsampleid").distinct()
-        fish = s.individual.join(keys, TOW_KEY + ["catchsampleid"], "left_semi")
-        levels = {"mission": s.mission, "fishstation": tows, "catchsample": catches,
-                  "individual": fish}
-    else:
-        levels = {"mission": s.mission, "fishstation": s.fishstation,
-                  "catchsample": s.raw_named, "individual": s.individual}
+    levels = s.filtered_levels if filtered else s.raw_levels
     counts = None
     for name, df in levels.items():
-        df = df.drop(*LEVEL_DROP)
-        write_by_year(df, os.path.join(out, name))
-        c = counts_by_year(df, name)
+        years = [r[0] for r in df.select("survey_year").distinct().collect()]
+        write_by_year(df.drop(*LEVEL_DROP), os.path.join(out, name))
+        written = s.spark.read.parquet(os.path.join(out, name)).where(F.col("survey_year").isin(years))
+        c = counts_by_year(written, name)
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -177,6 +178,9 @@ def write_download_status(spark: SparkSession, store: str, out: str) -> DataFram
     plan = jobs.snapshot_download_plan(spark, store)
     cols = plan.columns
     write_by_year(plan, out)
+    years = {r[0] for r in plan.select("survey_year").distinct().collect()}
+    stored = spark.read.parquet(out)
+    empty_years(spark, out, {r[0] for r in stored.select("survey_year").distinct().collect()} - years)
     return spark.read.parquet(out).select(*cols)
 
 
@@ -216,6 +220,21 @@ def _out(spark: SparkSession, store: str, name: str) -> str:
     return output_dir(spark, f"{name}-{hashlib.sha1(where.encode()).hexdigest()[:12]}")
 
 
+def written_density(spark: SparkSession, store: str) -> DataFrame:
+    """Write and return the density of every merged catch row, by year."""
+    return _written(jobs.tow_catch_density(spark, store), _out(spark, store, "tow_catch_density"))
+
+
+def written_indices(spark: SparkSession, store: str) -> DataFrame:
+    """Write and return the yearly indices, each year replacing its earlier ones."""
+    return _written(jobs.survey_indices(spark, store), _out(spark, store, "survey_indices"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_by_year(df, path)
+    return df
+
+
 def process_latest_year(spark: SparkSession, store: str) -> DataFrame:
     """Run the yearly method for the most recent survey year of the store."""
     return process_year(spark, store, latest_year(spark, store), _out(spark, store, "process_year"))

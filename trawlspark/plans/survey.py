@@ -20,7 +20,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlspark.defaults import TOW_KEY
+from trawlspark.defaults import KEFF_SPECIES, MISSION_KEY, TOW_KEY
+from trawlspark.functions.columns import decade_class
 from trawlspark.operators import catches as C
 from trawlspark.operators import groups as G
 from trawlspark.operators import indices as I
@@ -152,6 +153,21 @@ class Survey:
     def distinct_taxa(self) -> DataFrame:
         return T.distinct_taxa(self.catchsample, self.recoded)
 
+    @cached_property
+    def raw_levels(self) -> dict[str, DataFrame]:
+        """The four levels as read, catches named from the stored code."""
+        return {"mission": self.mission, "fishstation": self.fishstation, "catchsample": self.raw_named,
+                "individual": self.individual}
+
+    @cached_property
+    def filtered_levels(self) -> dict[str, DataFrame]:
+        """The four levels after code corrections and filters, children following their parents."""
+        tows = self.fishstation.where(ST.station_filter()).join(
+            self.mission.select(*MISSION_KEY), MISSION_KEY, "left_semi")
+        keys = self.kept.select(*TOW_KEY, "catchsampleid").distinct()
+        fish = self.individual.join(keys, TOW_KEY + ["catchsampleid"], "left_semi")
+        return {"mission": self.mission, "fishstation": tows, "catchsample": self.kept, "individual": fish}
+
     # -- tows ------------------------------------------------------------------------
     @cached_property
     def tows(self) -> DataFrame:
@@ -278,3 +294,20 @@ class Survey:
         """Add projected ``x``/``y`` of ``lat``/``lon`` to any frame."""
         return S.project(df, self.projection)
 
+    @cached_property
+    def density_map(self) -> DataFrame:
+        """Corrected density per tow and species with position and decade class."""
+        d = self.projected(self.corrected_density.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+        return d.select("survey_year", "serialnumber", "station", "platformname", "aphia",
+                        "scientificname", "lat", "lon", "x", "y", "density_keff",
+                        decade_class("density_keff").alias("decade_class"))
+
+    @cached_property
+    def length_map(self) -> DataFrame:
+        """Measured and corrected numbers by tow position and length class."""
+        d = self.projected(self.length_summary.where(
+            F.col("aphia").isin(*KEFF_SPECIES) & F.col("lgr").isNotNull()
+            & F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+        return d.select("survey_year", "serialnumber", "station", "platformname", "aphia",
+                        "scientificname", "lat", "lon", "x", "y", "lgr", "n",
+                        F.col("lengthdistribution_keff").alias("corrected"))

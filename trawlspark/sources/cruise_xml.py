@@ -2,17 +2,17 @@
 
 A cruise file holds ``missions/mission/fishstation/catchsample/individual``;
 each level's key fields are attributes and the other fields child elements.
-Files are found recursively under a root whose paths end in
-``YEAR/input/biotic/<file>.xml``.  Spark's XML source parses them with an
-explicit schema; the levels are split with ``posexplode`` so every child
-carries its parents' keys, the file name and its position in the file.
-
-``row_order`` numbers a level's records within their file from 0, in
-document order (missions of one file by their key).  A file is one parsed
-record, so ranking its missions, tows and catches stays within that record's
-size; specimens, the largest level, are numbered without ranking them: a
-specimen's number is the count of specimens in earlier catches of its file
-plus its position within its catch.
+Files come from a folder, where their paths end in
+``YEAR/input/biotic/<file>.xml``, or as a table of paths and texts.  Each is
+parsed once with an explicit schema; the levels are split with ``posexplode``
+so every child carries its parents' keys, the file name and its position.
+
+``row_order`` numbers a level's records within their file from 0, in the order
+in which they stand there.  A file is one parsed record, so ranking its
+missions, tows and catches stays within that record's size; specimens, the
+largest level, are numbered without ranking them: a specimen's number is the
+count of specimens in earlier catches of its file plus its position within its
+catch.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trawlspark.session import shared_dir
+
 _S, _I, _L, _D, _DT = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType()
 
 # Fields of each level: (name, type, is_attribute).
@@ -91,38 +93,59 @@ def _specimens_before(catches: DataFrame, *order_cols: str) -> DataFrame:
 
 def read_cruise_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four survey levels of every cruise file under ``root``."""
-    raw = (spark.read.format("xml")
-           .option("rowTag", "mission")
-           .option("attributePrefix", ATTRIBUTE_PREFIX)
-           .option("ignoreSurroundingSpaces", "false")
-           .option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.xml")
-           .schema(mission_schema())
-           .load(root)
-           .withColumn("_path", F.col("_metadata.file_path")))
-    raw = raw.withColumn("source_file", F.regexp_extract(
-        F.expr("try_url_decode(_path)"), r"(\d{4}/input/biotic/[^/]+\.xml)$", 1))
-    raw = raw.withColumn("survey_year", F.substring("source_file", 1, 4).cast("int"))
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.xml").withColumn(
+        "_path", F.col("_metadata.file_path"))
+    return cruise_levels(files.select(
+        F.regexp_extract(F.expr("try_url_decode(_path)"), r"(\d{4}/input/biotic/[^/]+\.xml)$", 1).alias("source_file"),
+        F.col("value").alias("xml")))
+
+
+def cruise_levels(files: DataFrame) -> dict[str, DataFrame]:
+    """The four survey levels of cruise files given as ``source_file`` and ``xml``.
+
+    Missing and empty elements are null, and elements that the levels lack are
+    ignored.
+    """
+    shared_dir(files.sparkSession)
+    schema = T.StructType([T.StructField("mission", T.ArrayType(mission_schema()))])
+    options = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
+    parsed = files.select("source_file", F.from_xml("xml", schema, options).alias("file")).checkpoint()
+    raw = parsed.select("source_file", F.substring("source_file", 1, 4).cast("int").alias("survey_year"),
+                        F.posexplode("file.mission").alias("_mp", "m"))
     mkey = ["startyear", "platform", "missionnumber"]
-    top = [F.col((ATTRIBUTE_PREFIX if a else "") + n).alias(n) for n, _, a in MISSION_FIELDS]
-    mission = _running_order(raw.select(*top, "survey_year", "source_file"), *mkey)
-    fs = raw.select(*top[:4], "survey_year", "source_file",
-                    F.posexplode("fishstation").alias("_fp", "f"))
-    cs = fs.select(*mkey, "missiontype", "survey_year", "source_file", "_fp",
+    top = _fields("m", MISSION_FIELDS)
+    mission = _running_order(raw.select(*top, "survey_year", "source_file", "_mp"), "_mp").drop("_mp")
+    fs = raw.select(*top[:4], "survey_year", "source_file", "_mp", F.posexplode("m.fishstation").alias("_fp", "f"))
+    cs = fs.select(*mkey, "missiontype", "survey_year", "source_file", "_mp", "_fp",
                    F.col(f"f.{ATTRIBUTE_PREFIX}serialnumber").alias("serialnumber"),
                    F.posexplode("f.catchsample").alias("_cp", "c"))
-    ind = _specimens_before(cs, *mkey, "_fp", "_cp").select(
+    ind = _specimens_before(cs, "_mp", "_fp", "_cp").select(
         *mkey, "missiontype", "survey_year", "source_file", "serialnumber", "_off",
         F.col(f"c.{ATTRIBUTE_PREFIX}catchsampleid").alias("catchsampleid"),
         F.posexplode("c.individual").alias("_ip", "i"))
     fishstation = _running_order(
         fs.select(*mkey, *_fields("f", FISHSTATION_FIELDS), "survey_year", "missiontype",
-                  "source_file", "_fp"), *mkey, "_fp").drop("_fp")
+                  "source_file", "_mp", "_fp"), "_mp", "_fp").drop("_mp", "_fp")
     catchsample = _running_order(
         cs.select(*mkey, "serialnumber", *_fields("c", CATCHSAMPLE_FIELDS), "survey_year",
-                  "missiontype", "source_file", "_fp", "_cp"), *mkey, "_fp", "_cp").drop("_fp", "_cp")
+                  "missiontype", "source_file", "_mp", "_fp", "_cp"), "_mp", "_fp", "_cp").drop("_mp", "_fp", "_cp")
     individual = ind.select(
         *mkey, "serialnumber", "catchsampleid", *_fields("i", INDIVIDUAL_FIELDS), "survey_year",
         "missiontype", "source_file", (F.col("_off") + F.col("_ip")).cast("long").alias("row_order"))
     return {"mission": mission, "fishstation": fishstation, "catchsample": catchsample,
             "individual": individual}
+
+
+def level_records(levels: dict[str, DataFrame]) -> DataFrame:
+    """All levels as one table: level, file, keys, position, and the other fields as JSON."""
+    keys = {"survey_year": "int", "source_file": "string", "startyear": "int", "platform": "string",
+            "missionnumber": "int", "serialnumber": "long", "catchsampleid": "int", "specimenid": "int",
+            "row_order": "long"}
+    out = None
+    for name, df in levels.items():
+        rest = [c for c in df.columns if c not in keys]
+        part = df.select(F.lit(name).alias("level"),
+                         *((F.col(k) if k in df.columns else F.lit(None)).cast(t).alias(k) for k, t in keys.items()),
+                         F.to_json(F.struct(*rest)).alias("fields"))
+        out = part if out is None else out.unionByName(part)
+    return out

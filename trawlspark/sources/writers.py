@@ -7,6 +7,8 @@ and leaves every other year as it was.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ def write_by_year(df: DataFrame, path: str, fmt: str = "parquet") -> None:
        .save(path))
 
 
+def empty_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
+    """Leave no rows of these years in a written report; years that it lacks change nothing."""
+    stored = read_table(spark, path)
+    if stored is None:
+        return
+    held = {r.survey_year for r in stored.where(F.col("survey_year").isin(list(years))).select("survey_year")
+            .distinct().collect()}
+    nothing = stored.drop("survey_year").where(F.lit(False))
+    for year in held:
+        spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path}/survey_year={year}")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """A written report, or None when it does not exist yet."""
     try:
