@@ -75,6 +75,21 @@ def test_empirical_variogram_equals_brute_force(spark):
         assert got[k]["gamma"] == pytest.approx(g, rel=1e-9)
 
 
+def test_a_pairing_group_holds_two_blocks_at_most(spark):
+    rng = np.random.default_rng(5)
+    # Made-up points, most of them crowded into one cell.
+    points = np.concatenate([rng.uniform(0, 50, (400, 2)), rng.uniform(0, 1000, (100, 2))])
+    obs = spark.createDataFrame([(2020, "1", float(x), float(y), 0.0) for x, y in points],
+                                "survey_year int, aphia string, x double, y double, z double")
+    pairs = GS.block_pairs(GS._with_cutoff(obs), block=40).toPandas()
+    sizes = pairs.groupby(GS.BLOCK_PAIR).size()
+    assert len(sizes) > 50 and sizes.max() <= 2 * 70
+    for (*_, step, home, away), rows in pairs.groupby(GS.BLOCK_PAIR):
+        alone = step == 0 and home == away
+        assert not (alone and rows["away"].any())
+        assert not rows.duplicated(["x", "y"]).any()
+
+
 def test_fit_recovers_exponential_model(spark):
     h = np.linspace(2000, 60000, 12)
     gamma = 0.2 + 1.3 * (1 - np.exp(-h / 15000))
