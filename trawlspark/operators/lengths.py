@@ -8,7 +8,7 @@ catch or per tow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlspark import defaults
@@ -45,19 +45,40 @@ def surviving_catch_ids(parts: DataFrame, merged: DataFrame) -> DataFrame:
         F.col("_surviving").alias("catchsampleid")).distinct()
 
 
-def reparent_individuals(fish: DataFrame, id_map: DataFrame, density: DataFrame,
-                         catch_columns: list[str]) -> DataFrame:
-    """Attach fish to their merged, depth-checked catch row.
+def catches_of_parts(id_map: DataFrame, density: DataFrame, catch_columns: list[str]) -> DataFrame:
+    """Every catch part with the columns ``catch_columns`` of its merged, depth-checked catch row.
 
-    Fish take the surviving catch id and the columns ``catch_columns`` of the
-    density row; fish of parts that were not kept or of rejected rows drop
-    out.  Repeated fish rows stay repeated.
+    Parts that were not kept, and parts of rejected rows, are absent.
+    """
+    d = density.select(*TOW_KEY, "catchsampleid", *catch_columns)
+    return id_map.join(d, TOW_KEY + ["catchsampleid"], "inner")
+
+
+def reparent_individuals(fish: DataFrame, parts: DataFrame) -> DataFrame:
+    """Attach fish to the catch row of their part (see ``catches_of_parts``).
+
+    Fish of absent parts drop out.  Repeated fish rows stay repeated.
     """
     f = fish.select(*TOW_KEY, F.col("catchsampleid").alias("original_catchsampleid"),
                     "specimenid", "length")
-    with_id = f.join(id_map, on=TOW_KEY + ["original_catchsampleid"], how="inner")
-    d = density.select(*TOW_KEY, "catchsampleid", *catch_columns)
-    return with_id.join(d, on=TOW_KEY + ["catchsampleid"], how="inner")
+    return f.join(parts, TOW_KEY + ["original_catchsampleid"], "inner")
+
+
+def length_counts(fish: DataFrame, parts: DataFrame) -> DataFrame:
+    """Fish of every catch part counted by length class, attached to the part's catch row.
+
+    Fish are counted where they are read and only the counts are shuffled and
+    joined, so the largest haul is a few hundred rows.  Fish without a length
+    form a class of their own, whose ``lgr`` and length columns are null.
+    """
+    counts = (fish.select(*TOW_KEY, F.col("catchsampleid").alias("original_catchsampleid"),
+                          "length", length_class("length").alias("lgr"))
+              .groupBy(*TOW_KEY, "original_catchsampleid", "lgr")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("sum_length"),
+                   F.min("length").alias("min_length"), F.max("length").alias("max_length")))
+    return (counts.join(parts, TOW_KEY + ["original_catchsampleid"], "inner")
+            .withColumn("lengthgroup", length_label("lgr"))
+            .withColumn("sum_keff", F.col("n") * capture_efficiency("aphia", "lgr")))
 
 
 def with_length_classes(fish: DataFrame) -> DataFrame:
@@ -67,28 +88,24 @@ def with_length_classes(fish: DataFrame) -> DataFrame:
         .withColumn("keff", capture_efficiency("aphia", "lgr"))
 
 
-def _strict(agg, c: str):
-    return F.when(F.count(c) == F.count(F.lit(1)), agg(c))
+def _length_measures(n: str) -> list[Column]:
+    """Fish count ``n``, length mean, min and max (null if any length is null) and summed keff."""
+    known = F.count("sum_length") == F.count(F.lit(1))
+    return [F.sum("n").alias(n),
+            F.when(known, F.sum("sum_length") / F.sum("n")).alias("avg_length"),
+            F.when(known, F.min("min_length")).alias("min_length"),
+            F.when(known, F.max("max_length")).alias("max_length"),
+            F.sum("sum_keff").alias("sum_keff")]
 
 
-def length_stats(fish: DataFrame, keys: list[str]) -> DataFrame:
-    """Fish count, length mean/min/max (null if any length is null) and summed keff."""
-    return fish.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_fish"),
-        _strict(F.avg, "length").alias("avg_length"),
-        _strict(F.min, "length").alias("min_length"),
-        _strict(F.max, "length").alias("max_length"),
-        F.sum("keff").alias("sum_keff"))
+def length_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Length statistics of the counted fish (see ``length_counts``) by ``keys``."""
+    return counts.groupBy(*keys).agg(*_length_measures("n_fish"))
 
 
-def length_class_summary(fish: DataFrame) -> DataFrame:
+def length_class_summary(counts: DataFrame) -> DataFrame:
     """Per tow, species and length class: counts, proportion and raised numbers."""
-    g = fish.groupBy(*SUMMARY_KEY).agg(
-        _strict(F.avg, "length").alias("avg_length"),
-        _strict(F.min, "length").alias("min_length"),
-        _strict(F.max, "length").alias("max_length"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("keff").alias("sum_keff"))
+    g = counts.groupBy(*SUMMARY_KEY).agg(*_length_measures("n"))
     lsc = F.col("lengthsamplecount")
     proportion = F.when(lsc.isNull() | (lsc == 0), F.lit(None).cast("double")) \
         .otherwise(F.col("n").cast("double") / lsc.cast("double"))

@@ -1,6 +1,7 @@
 """Report jobs: one function per published table, each taking ``(spark, store)``.
 
-``store`` is a folder of survey tables (see ``SurveyTables``).  Every job
+``store`` is a folder of survey tables (see ``SurveyTables``), or a ``Survey``
+whose staged tables several reports shall share.  Every job
 returns a DataFrame with the report's documented columns; nothing is
 collected.  Jobs that write (exports, yearly reports) live in ``pipeline``.
 """
@@ -35,12 +36,15 @@ def _fingerprint(store: str):
     return tuple(sorted(out))
 
 
-def _survey(spark: SparkSession, store: str, **kw) -> Survey:
+def _survey(spark: SparkSession, store: str | Survey, **kw) -> Survey:
     """The survey of a store, shared by all reports of one application.
 
-    Reports over the same unchanged store reuse its staged intermediate
-    tables; any change to the store's files gives a fresh survey.
+    Reports over the same unchanged local folder reuse its staged intermediate
+    tables; any change to the folder's files gives a fresh survey.  On other
+    storage a caller shares them by passing one ``Survey`` as the store.
     """
+    if isinstance(store, Survey):
+        return store
     fp = None if kw else _fingerprint(store)
     if fp is None:
         return Survey.from_folder(spark, store, **kw)
@@ -272,13 +276,13 @@ def individual_length_classes(spark: SparkSession, store: str) -> DataFrame:
 
 def stratum_length_stats(spark: SparkSession, store: str) -> DataFrame:
     """Length statistics per stratum and species."""
-    return L.length_stats(_survey(spark, store).fish_classes,
+    return L.length_stats(_survey(spark, store).length_counts,
                           ["survey_year", "stratum", "aphia", "scientificname"])
 
 
 def survey_length_stats(spark: SparkSession, store: str) -> DataFrame:
     """Length statistics per species over the survey year."""
-    return L.length_stats(_survey(spark, store).fish_classes,
+    return L.length_stats(_survey(spark, store).length_counts,
                           ["survey_year", "aphia", "scientificname"])
 
 

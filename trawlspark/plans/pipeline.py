@@ -36,7 +36,6 @@ LEVELS = ["mission", "fishstation", "catchsample", "individual"]
 
 def _reports(s: Survey) -> dict[str, DataFrame]:
     """The per-year report tables of a survey, by name."""
-    fish = s.fish_classes
     return {
         "tow_catch_density": s.density.select(*jobs.DENSITY_COLUMNS),
         "depth_layer_rejects": s.depth_rejects.select(
@@ -46,8 +45,8 @@ def _reports(s: Survey) -> dict[str, DataFrame]:
         "tow_group_totals": s.tow_group_totals,
         "stratum_group_means": s.stratum_means,
         "survey_indices": s.indices,
-        "stratum_length_stats": L.length_stats(fish, ["survey_year", "stratum", "aphia", "scientificname"]),
-        "survey_length_stats": L.length_stats(fish, ["survey_year", "aphia", "scientificname"]),
+        "stratum_length_stats": L.length_stats(s.length_counts, ["survey_year", "stratum", "aphia", "scientificname"]),
+        "survey_length_stats": L.length_stats(s.length_counts, ["survey_year", "aphia", "scientificname"]),
         "length_class_summary": s.length_summary,
         "corrected_tow_density": s.corrected_density,
         "length_frequency": s.length_frequency,

@@ -261,21 +261,31 @@ class Survey:
 
     # -- lengths -----------------------------------------------------------------------
     @cached_property
-    def fish(self) -> DataFrame:
-        """Measured fish attached to their merged catch, with tow attributes."""
+    def catch_parts(self) -> DataFrame:
+        """Every kept catch part with its merged catch and tow attributes."""
         id_map = L.surviving_catch_ids(self.imputed, self.merged_parts)
         cols = ["aphia", "scientificname", "stratum", "catchcount", "lengthsamplecount",
                 "platformname", "station", "stationstartdate", "stationstarttime",
                 "stationstopdate", "stationstoptime", "lat", "lon", "distance", "layers"]
-        return L.reparent_individuals(self.individual, id_map, self.density, cols)
+        return L.catches_of_parts(id_map, self.density, cols)
+
+    @cached_property
+    def fish(self) -> DataFrame:
+        """Measured fish attached to their merged catch, with tow attributes."""
+        return L.reparent_individuals(self.individual, self.catch_parts)
 
     @cached_property
     def fish_classes(self) -> DataFrame:
         return L.with_length_classes(self.fish)
 
+    @cached_property
+    def length_counts(self) -> DataFrame:
+        """Fish counted by catch part and length class; all length reports derive from it."""
+        return self._stage(L.length_counts(self.individual, self.catch_parts), "length_counts")
+
     @cached_property
     def length_summary(self) -> DataFrame:
-        return self._stage(L.length_class_summary(self.fish_classes), "length_summary")
+        return self._stage(L.length_class_summary(self.length_counts), "length_summary")
 
     @cached_property
     def corrected_density(self) -> DataFrame:
