@@ -1,16 +1,18 @@
 """Mixing, benchmark passages, pages, secrets and the pipeline."""
 
 import collections
+import itertools
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trawlspark.llm.components import connected_components
-from trawlspark.llm.decontamination import contaminations, decontaminated, longest_overlap
+from trawlspark.llm.decontamination import TestIndex, contaminations, decontaminated, longest_overlap, text_words
 from trawlspark.llm.html_blocks import page_blocks
 from trawlspark.llm.lstm import Lstm
 from trawlspark.llm.main_text import main_text
@@ -87,6 +89,16 @@ def test_passages_are_found_despite_changed_words(spark):
     assert contaminations(docs, tests.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("n", range(5, 21))
+def test_every_choice_of_changed_words_is_found(n):
+    item = [f"w{i}" for i in range(n)]
+    index = TestIndex.build([n], [" ".join(item)])
+    texts = [" ".join("changed" if i in places else w for i, w in enumerate(item))
+             for places in itertools.combinations(range(n), n // 5)]
+    found = {low + hit[0] for low, _, words in text_words(pa.array(texts)) for hit in index.search(words)}
+    assert found == set(range(len(texts)))
+
+
 def test_longest_overlap_equals_all_stretches():
     rng = np.random.default_rng(3)
     for _ in range(200):

@@ -28,8 +28,17 @@ from trawlspark.llm.tables import map_batches
 from trawlspark.llm.words import BASE, Words, mixed, split_words, text_groups
 
 #: 1: the word counts; 0: it is ignored.  Between them, these masks find a hit in
-#: every passage of 13 words in which one word of five is changed.
-MASKS = ("1111011", "1101111", "111010011", "110010111")
+#: every passage of 13 or more words in which at most one word of five is changed.
+MASKS = ("1111011", "1101111", "111010011", "110010111", "1011000100111")
+#: What these miss in items of fewer words, by the item's length.
+SHORT_MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    6: ("11111", "101111", "110111", "111011", "111101"),
+    7: ("111111", "1011111", "1110111", "1111101"),
+    8: ("111111",),
+    10: ("10111011", "111100101", "1011111"),
+    11: ("110101011",),
+}
 SIMILARITY = 0.8
 #: Words that a passage needs; a shorter test item must be there from end to end.
 PASSAGE_WORDS, LEAST_WORDS = 13, 5
@@ -90,10 +99,17 @@ class TestIndex:
         hashes = np.concatenate([w.hash for w in groups] or [np.zeros(0, np.uint64)])
         sizes = np.concatenate([np.diff(w.first) for w in groups] or [np.zeros(0, np.int64)])
         words = Words(hashes, hashes, hashes, np.concatenate([[0], np.cumsum(sizes)]))
-        longest = max(map(len, MASKS))
-        short = sorted({n for n in sizes.tolist() if LEAST_WORDS <= n < longest})
-        masks = MASKS + tuple("1" * n for n in short)
-        found = [seeds(words, mask) for mask in masks]
+        lengths: dict[str, list[int]] = {}
+        for n in sorted(SHORT_MASKS.keys() & set(sizes.tolist())):
+            for mask in SHORT_MASKS[n]:
+                lengths.setdefault(mask, []).append(n)
+        masks = MASKS + tuple(lengths)
+        found = [seeds(words, mask) for mask in MASKS]
+        size = np.repeat(sizes, sizes)
+        for mask, only in lengths.items():
+            at, keys = seeds(words, mask)
+            fits = np.isin(size[at], only)
+            found.append((at[fits], keys[fits]))
         at, keys = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         order = np.argsort(keys, kind="stable")
         possible = np.zeros(1 << 20, bool)
