@@ -167,6 +167,20 @@ def test_secrets_are_told_from_checksums(spark):
     assert [(r.doc_id, r.candidate) for r in candidates(odd).collect()] == [(3, "0123456789abcdef"), (3, "fedcba9876543210")]
 
 
+def test_announced_values_of_any_signs_are_candidates(spark):
+    # All passwords and keys are made up.
+    texts = {'login with password = "hu!t$r.2" now': "hu!t$r.2", "DB_PASSWORD=p@ss&word!": "p@ss&word!",
+             "secret: 'QmFzZVNpeHR5Rm91'": "QmFzZVNpeHR5Rm91", '{"api_key":"abcdefgh","n":1}': "abcdefgh",
+             'passphrase "four plain  words here" ok': "four plain  words here", 'token = "0123456789abcdef"': "0123456789abcdef",
+             'password = "" and "nothing else"': None, "the key is under the mat": None}
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = candidates(docs).collect()
+    assert {(r.doc_id, r.candidate) for r in found} == {(k, v) for k, v in enumerate(texts.values()) if v}
+    assert len(found) == 6
+    phrase = next(r for r in found if r.doc_id == 4)
+    assert (phrase.place, phrase.before, phrase.after) == (1, ["passphrase", '"'], ['"', "ok"])
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_store):
     docs = spark.read.parquet(os.path.join(odd_store, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -1,7 +1,8 @@
 """Scanning texts for secrets, with a random forest against false findings.
 
-A pattern finds everything that could be a key, a token or a password: long
-runs of letters, digits and a few signs that hold a digit.  Most of these are
+Two patterns find everything that could be a key, a token or a password: long
+runs of letters, digits and a few signs that hold a digit, and whatever is
+quoted or assigned after a word such as password or key.  Most of these are
 harmless (checksums, numbers, identifiers), so a random forest trained on
 labelled findings decides from the candidate's length, how often its characters
 change kind, how much of it is made of dictionary words, the path of the text
@@ -26,6 +27,14 @@ DICTIONARY_WORDS, COUNTED_WORDS = 300, 20_000
 WHITE = r"[\x20\x09-\x0D]+"
 RUN = rf"[A-Za-z0-9+/_\-]{{{LEAST_LENGTH},}}={{0,2}}"
 CANDIDATE = rf"(?=[A-Za-z+/_\-]*[0-9]){RUN}"
+#: What is quoted or assigned after a word that announces a secret: to the closing quote of the line,
+#: or to the next white space without closing punctuation.  Any sign may occur; eight characters are enough.
+ASSIGNED = (r"(?i)((?:passw|passphrase|passcode|pwd|secret|token|key|credential)[\w\-]*+[\"'\])\\]*+\s*+"
+            r"(?:(?:=>|:=|[=:>])\s*+)?+)"
+            r"(?:\"(?![^\n]{0,7}?(?<!\\)\")([^\n]{8,}?)(?<!\\)\"|'(?![^\n]{0,7}?(?<!\\)')([^\n]{8,}?)(?<!\\)'"
+            r"|(?<=[=:>][ \t]{0,9})([^\s\"']\S{6,}[^\s.,;)\]}>\"']))")
+#: Marks around such values while a text is taken apart; Unicode gives them no meaning of their own.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
 #: Parts of paths where keys are usually made up or generated.
 HARMLESS_PATHS = r"(?i)(test|example|sample|mock|fixture|doc|lock|vendor|dist)"
 TREES, DEPTH, SEED = 30, 8, 17
@@ -34,27 +43,48 @@ TREES, DEPTH, SEED = 30, 8, 17
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """``doc_id, path, place, candidate, before, after`` of everything that could be a secret.
 
-    ``place`` is the number of the word that holds the candidate, from 0; a word
-    without spaces, such as compact JSON, may hold several.
+    ``place`` is the number of the word in which the candidate begins, from 0; a
+    word without spaces, such as compact JSON, may hold several.
     ``before`` and ``after`` are the words beside it, those parts of the same
     word included.
     """
     text = docs[text_col].cast("string")
-    words = (docs.where(text.rlike("[0-9]") & text.rlike(CANDIDATE))
+    marked = F.regexp_replace(F.translate(text, OPEN + CLOSE, "\ufffd\ufffd"), ASSIGNED, f"$1{OPEN}$2$3$4{CLOSE}")
+    words = (docs.where((text.rlike("[0-9]") & text.rlike(CANDIDATE)) | text.rlike(ASSIGNED))
              .select(docs[id_col].alias("doc_id"), docs[path_col].cast("string").alias("path"),
-                     F.split(text, WHITE).alias("words")))
-    place = F.explode(F.filter(F.sequence(F.lit(0), F.size("words") - 1),
-                               lambda i: F.get("words", i).rlike(CANDIDATE)))
-    word = F.get("words", F.col("place"))
-    found = F.explode(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)))
-    at = F.instr(word, F.col("candidate"))
+                     F.split(text, WHITE).alias("words"), marked.alias("marked")))
+    found = words.select("doc_id", "path", "words", F.explode(F.concat(_runs(), _assigned())).alias("found")).select(
+        "doc_id", "path", "words", "found.*")
+    parts = F.split("candidate", WHITE)
+    word, head = F.get("words", F.col("place")), F.get(parts, F.lit(0))
+    last_word, tail = F.get("words", F.col("last")), F.element_at(parts, -1)
     first = F.greatest(F.col("place") - BESIDE, F.lit(0))
-    return (words.select("*", place.alias("place")).withColumn("candidate", found)
-            .select("doc_id", "path", "place", "candidate",
-                    F.concat(F.slice("words", first + 1, F.col("place") - first),
-                             F.array(F.left(word, at - 1))).alias("before"),
-                    F.concat(F.array(F.substring(word, at + F.length("candidate"), F.length(word))),
-                             F.slice("words", F.col("place") + 2, F.lit(BESIDE))).alias("after")))
+    return found.select(
+        "doc_id", "path", "place", "candidate",
+        F.concat(F.slice("words", first + 1, F.col("place") - first),
+                 F.array(F.left(word, F.instr(word, head) - 1))).alias("before"),
+        F.concat(F.array(F.substring(last_word, F.instr(last_word, tail) + F.length(tail), F.length(last_word))),
+                 F.slice("words", F.col("last") + 2, F.lit(BESIDE))).alias("after"))
+
+
+def _runs() -> Column:
+    """Runs that hold a digit, each with the number of its word as the first and the last."""
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
+    return F.flatten(F.transform(places, lambda i: F.transform(
+        F.regexp_extract_all(F.get("words", i), F.lit(CANDIDATE), F.lit(0)),
+        lambda run: F.struct(i.alias("place"), i.alias("last"), run.alias("candidate")))))
+
+
+def _assigned() -> Column:
+    """Marked values with the numbers of their first and last words, those left out that are such runs."""
+    def places(mark: str) -> Column:
+        return F.flatten(F.transform(F.split("marked", WHITE), lambda word, i: F.array_repeat(
+            i, F.regexp_count(word, F.lit(mark)))))
+
+    values = F.regexp_extract_all("marked", F.lit(f"{OPEN}([^{CLOSE}]*){CLOSE}"), F.lit(1))
+    found = F.arrays_zip(places(OPEN), places(CLOSE), values).cast(
+        "array<struct<place: int, last: int, candidate: string>>")
+    return F.filter(found, lambda value: ~value["candidate"].rlike(f"^{CANDIDATE}$"))
 
 
 def dictionary(docs: DataFrame, text_col: str = "text") -> list[str]:
