@@ -116,6 +116,13 @@ def test_near_duplicate_groups_equal_all_comparisons(documents, odd):
         assert kept.count() == len({root(r.fingerprint) for r in rows})
 
 
+def test_repeated_texts_that_share_an_id_or_have_none_each_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    kept = one_per_group(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == texts
+
+
 def test_token_counts_are_those_of_the_library(documents, odd):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(default_tokenizer())
@@ -175,3 +182,19 @@ def test_quality_of_held_out_documents(spark, odd_store, documents, odd):
     assert len(hits) > 50 and np.mean(hits) > 0.97
     assert quality_scores(odd, train_quality_model(odd, labels.where("false"))).where("kept").count() == odd.count()
     assert accepted(documents, model).columns == documents.columns
+
+
+@pytest.mark.parametrize("rare", [0, 1])
+def test_a_rare_label_is_learned_from_a_small_sample(spark, rare):
+    # Made-up texts: good ones are words, bad ones are signs.
+    rows = [(i, ("$$ ## 12 " if (i % 100 == 0) == (rare == 0) else "plain words of prose ") * (5 + i % 7),
+             int((i % 100 == 0) == (rare == 1))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = train_quality_model(docs, docs, sampling=Sampling(300, 100))
+    found = quality_scores(docs, model).join(docs, "doc_id").collect()
+    assert np.mean([r.kept == bool(r.quality) for r in found]) > 0.999
+
+
+def test_too_few_labels_reject_nothing(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", int(i < 3)) for i in range(50)], "doc_id long, text string, quality int")
+    assert quality_scores(docs, train_quality_model(docs, docs)).where("kept").count() == 50

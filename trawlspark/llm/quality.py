@@ -32,6 +32,8 @@ ROUNDS, SURE = 4, 0.95
 #: Pseudo-labels that a classifier hands over in one round, as a share of the unlabelled sample.
 HANDED_SHARE = 0.1
 REJECT_BELOW = 0.5
+#: Labelled documents of either kind without which nothing can be learned.
+LEAST_LABELS = 8
 
 #: Character kinds whose shares describe a text: capitals, digits, sentence signs, other signs, line ends.
 KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"()-", "!", "?", "|", "#*$%&<>=_~^+@/\\{}[]", "\n")
@@ -121,25 +123,32 @@ class QualityModel:
     calibration: tuple[Linear, Linear] | None
     combined: Linear | None
     metadata: tuple[str, ...]
-    prior: float
 
     def scores(self, text: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text view, metadata view and combined score of each document, 0 to 1."""
         if self.views is None:
-            same = np.full(len(text), self.prior)
+            same = np.ones(len(text))
             return same, same, same
         parts = np.stack([c.logit(v.logit(x)[:, None]) for v, c, x in
                           zip(self.views, self.calibration, (text, metadata))], 1)
         return probability(parts[:, 0]), probability(parts[:, 1]), probability(self.combined.logit(parts))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, metadata: tuple[str, ...]) -> QualityModel:
-    """Fit both views; ``label`` is 0, 1 or -1 for unlabelled rows."""
-    known = np.flatnonzero(label >= 0)
-    good = float(label[known].mean()) if len(known) else 1.0
-    if min(good, 1 - good) * len(known) < 8:
-        return QualityModel(None, None, None, metadata, round(good))
-    aside, rows = known[::4], np.setdiff1d(known, known[::4])
+def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, metadata: tuple[str, ...],
+             shares: tuple[float, float] = (1.0, 1.0)) -> QualityModel:
+    """Fit both views; ``label`` is 0, 1 or -1 for unlabelled rows.
+
+    ``shares`` says how much of the labels 0 and 1 was sampled; scores are
+    calibrated to how common both are among all labels.
+    """
+    of_label = [np.flatnonzero(label == value) for value in (0, 1)]
+    if min(map(len, of_label)) < LEAST_LABELS:
+        return QualityModel(None, None, None, metadata)
+    bad, good = (len(rows) / share for rows, share in zip(of_label, shares))
+    good /= bad + good
+    usual = float(np.log(shares[0] / shares[1]))
+    known, aside = np.sort(np.concatenate(of_label)), np.sort(np.concatenate([rows[::4] for rows in of_label]))
+    rows = np.setdiff1d(known, aside)
     open_rows = np.flatnonzero(label < 0)
     taught = [dict(zip(rows.tolist(), label[rows].tolist())) for _ in views]
     for step in range(ROUNDS + 1):
@@ -148,6 +157,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, metadata:
             at = np.fromiter(rows_of, np.int64)
             fitted.append(Linear.fit(x[at], np.fromiter(rows_of.values(), np.float32)))
             calibrated.append(Linear.fit(fitted[-1].logit(x[aside])[:, None], label[aside]))
+            calibrated[-1].bias += usual
         if step == ROUNDS or not len(open_rows):
             break
         for k, other in ((0, 1), (1, 0)):
@@ -157,7 +167,9 @@ def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, metadata:
                 best = np.argsort(-sure, kind="stable")[:most]
                 taught[other].update({int(open_rows[i]): value for i in best if sure[i] >= SURE})
     parts = np.stack([c.logit(v.logit(x[aside])[:, None]) for v, c, x in zip(fitted, calibrated, views)], 1)
-    return QualityModel(tuple(fitted), tuple(calibrated), Linear.fit(parts, label[aside]), metadata, good)
+    combined = Linear.fit(parts, label[aside])
+    combined.bias += usual
+    return QualityModel(tuple(fitted), tuple(calibrated), combined, metadata)
 
 
 def _views(batch: pa.RecordBatch, text: int, metadata: dict[str, int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -171,16 +183,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                         sampling: Sampling = Sampling()) -> QualityModel:
     """A model from documents labelled 1 (good) or 0, and as many unlabelled ones as ``sampling`` says.
 
-    Rows enter the sample by a hash of their id.  Of several labels for one id
-    the larger counts.  Without enough labels of both kinds, every document
-    gets the more common label as its score, or 1 without any label.
+    Rows enter the sample by a hash of their id.  Good and bad labels share the
+    sample evenly; if one kind is too rare for its half, all of it is taken and
+    the other fills the rest.  Of several labels for one id the larger counts.
+    Without enough labels of both kinds, every document has the score 1.
     """
     metadata = tuple(m for m in metadata if m in docs.columns)
     place = F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)) / (1 << 30)
     known = labels.where(labels[label_col].isNotNull()).groupBy(labels[id_col].alias("label_id")).agg(
         F.max(label_col).cast("int").alias("label"))
-    share = sampling.labelled / max(known.count(), 1)
-    known = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 30)) / (1 << 30) < share)
+    bad, good = (n or 0 for n in known.agg(*(F.count_if(F.col("label") == k) for k in (0, 1))).first())
+    half = sampling.labelled / 2
+    shares = tuple(min(1.0, max(half, sampling.labelled - other) / max(n, 1)) for n, other in ((bad, good), (good, bad)))
+    known = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 30)) / (1 << 30)
+                        < F.when(F.col("label") == 0, shares[0]).otherwise(shares[1]))
     rest = sampling.unlabelled / max(docs.count(), 1)
     sample = (docs.select(docs[id_col].alias("row_id"), docs[text_col].cast("string").alias("text_view"),
                           place.alias("place"), *(docs[m] for m in metadata))
@@ -202,7 +218,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     rows.sort(key=lambda r: (str(r.row_id), r.text_view))
     views = tuple(np.frombuffer(b"".join(r[k] for r in rows), np.float32).reshape(len(rows), -1) if rows
                   else np.zeros((0, 1), np.float32) for k in (2, 3))
-    return co_train(views, np.array([r.label for r in rows], np.int64), metadata)
+    return co_train(views, np.array([r.label for r in rows], np.int64), metadata, shares)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
