@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from trawlspark.llm import quality
 from trawlspark.llm.language import languages, train_language_model
 from trawlspark.llm.packing import best_fit, packed_rows
 from trawlspark.llm.quality import Sampling, accepted, quality_scores, train_quality_model
@@ -198,3 +199,10 @@ def test_a_rare_label_is_learned_from_a_small_sample(spark, rare):
 def test_too_few_labels_reject_nothing(spark):
     docs = spark.createDataFrame([(i, f"text {i}", int(i < 3)) for i in range(50)], "doc_id long, text string, quality int")
     assert quality_scores(docs, train_quality_model(docs, docs)).where("kept").count() == 50
+
+
+def test_documents_without_ids_are_sampled_like_others(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "co_train", lambda views, label, *_: label)
+    assert 50 < len(train_quality_model(docs, labels, sampling=Sampling(20, 100))) <= 120

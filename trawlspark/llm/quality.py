@@ -183,13 +183,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                         sampling: Sampling = Sampling()) -> QualityModel:
     """A model from documents labelled 1 (good) or 0, and as many unlabelled ones as ``sampling`` says.
 
-    Rows enter the sample by a hash of their id.  Good and bad labels share the
+    Labels enter the sample by a hash of their id, unlabelled rows by one of id
+    and text; no more rows than ``sampling`` says are collected.  Good and bad labels share the
     sample evenly; if one kind is too rare for its half, all of it is taken and
     the other fills the rest.  Of several labels for one id the larger counts.
     Without enough labels of both kinds, every document has the score 1.
     """
     metadata = tuple(m for m in metadata if m in docs.columns)
-    place = F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)) / (1 << 30)
+    place = F.pmod(F.xxhash64(docs[id_col], docs[text_col].cast("string")), F.lit(1 << 30)) / (1 << 30)
     known = labels.where(labels[label_col].isNotNull()).groupBy(labels[id_col].alias("label_id")).agg(
         F.max(label_col).cast("int").alias("label"))
     bad, good = (n or 0 for n in known.agg(*(F.count_if(F.col("label") == k) for k in (0, 1))).first())
@@ -202,8 +203,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                           place.alias("place"), *(docs[m] for m in metadata))
               .join(F.broadcast(known), F.col("row_id") == F.col("label_id"), "left")
               .where((F.col("place") < rest) | F.col("label").isNotNull())
-              .select("row_id", F.coalesce("label", F.lit(-1)).alias("label"), "text_view", *metadata))
-    at = {m: 3 + k for k, m in enumerate(metadata)}
+              .select("row_id", F.coalesce("label", F.lit(-1)).alias("label"), "text_view", "place", *metadata))
+    at = {m: 4 + k for k, m in enumerate(metadata)}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,10 +212,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
                      pa.array([r.tobytes() for r in text], pa.binary()),
-                     pa.array([r.tobytes() for r in other], pa.binary())], ["row_id", "label", "text_view", "other_view"])
+                     pa.array([r.tobytes() for r in other], pa.binary()), batch.column(3).slice(low, high - low)],
+                    ["row_id", "label", "text_view", "other_view", "place"])
 
     kind = sample.schema["row_id"].dataType.simpleString()
-    rows = map_batches(sample, describe, f"row_id {kind}, label int, text_view binary, other_view binary").collect()
+    described = map_batches(sample, describe, f"row_id {kind}, label int, text_view binary, other_view binary, "
+                                              "place double")
+    rows = described.orderBy(F.col("label") < 0, "place").limit(sampling.labelled + sampling.unlabelled).collect()
     rows.sort(key=lambda r: (str(r.row_id), r.text_view))
     views = tuple(np.frombuffer(b"".join(r[k] for r in rows), np.float32).reshape(len(rows), -1) if rows
                   else np.zeros((0, 1), np.float32) for k in (2, 3))
