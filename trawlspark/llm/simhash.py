@@ -157,5 +157,8 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return docs.join(chosen, docs[id_col].eqNullSafe(chosen.doc_id) & (F.xxhash64(text) == chosen.text_hash),
                          "left_semi")
 
+    text_hash = "_".join([*docs.columns, "hash"])  # a name that no column has
+    repeated = rows_of(kept.where("copies > 1")).withColumn(
+        text_hash, F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
     return rows_of(kept.where("copies = 1")).union(
-        rows_of(kept.where("copies > 1")).dropDuplicates([id_col]))
+        repeated.dropDuplicates([id_col, text_hash]).drop(text_hash))
