@@ -152,6 +152,16 @@ def test_articles_of_pages_with_other_names(spark):
     assert texts[2000] == texts[2001] == "" and len(texts) == len(rows)
 
 
+@pytest.mark.parametrize("name", ["article", "div"])
+def test_articles_of_few_pages_with_unnamed_parts(spark, name):
+    rng = random.Random(6)
+    text = lambda: [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(10, 40))) + "." for _ in range(5)]
+    texts = [text() for _ in range(12)]
+    rows = [(k, page(name, t, "div", "div")) for k, t in enumerate(texts)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert all("\n".join(t) in found[k] and "item 3" not in found[k] for k, t in enumerate(texts))
+
+
 def test_secrets_are_told_from_checksums(spark):
     # Keys and checksums are made up: hashes of row numbers.
     kinds = spark.range(600).withColumns({"h": F.left(F.sha2(F.col("id").cast("string"), 256), F.lit(40)),

@@ -104,7 +104,7 @@ class SequenceLabeller:
     @classmethod
     def train(cls, sequences: list[np.ndarray], labels: list[np.ndarray], hidden: int = 16, passes: int = 16,
               batch: int = 24, rate: float = 0.01, seed: int = 7) -> SequenceLabeller:
-        """Fit by Adam on the log loss; sequences must not be empty."""
+        """Fit by Adam on the log loss; sequences must not be empty, and steps labelled NaN don't count."""
         rng = np.random.default_rng(seed)
         width = sequences[0].shape[1]
         model = cls(Lstm.start(width, hidden, rng), Lstm.start(width, hidden, rng),
@@ -121,7 +121,8 @@ class SequenceLabeller:
                 x, lengths = padded([sequences[i] for i in group])
                 y = padded([labels[i][:, None] for i in group])[0][:, :, 0]
                 both, p, turn, kept, kept_back = model._run(x, lengths)
-                error = np.where(np.arange(len(x))[:, None] < lengths, p - y, 0).astype(np.float32) / lengths.sum()
+                counts = (np.arange(len(x))[:, None] < lengths) & ~np.isnan(y)
+                error = np.where(counts, p - y, 0).astype(np.float32) / max(counts.sum(), 1)
                 slope = error[:, :, None] * model.weight
                 found = [*model.forward.learn(kept, slope[:, :, :hidden]),
                          *model.backward.learn(kept_back, slope[:, :, hidden:][turn]),

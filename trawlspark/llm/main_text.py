@@ -4,9 +4,10 @@ A recurrent network reads a page's blocks from both ends.  For each block it
 sees the elements around it and its words, both as hashed vectors, and decides
 with the whole page in view whether the block belongs to the article.
 
-It learns from a bounded sample of the pages themselves.  Many pages name
-their parts, by HTML's own elements or by usual class names, and those names
-label their blocks.  So that the network doesn't depend on the habits of a few
+It learns from a bounded sample of the pages that name their article, by HTML's
+own elements or by usual class names.  Such names label the blocks inside them;
+blocks without any aren't learned from.  If no page names its article, blocks
+of plain sentences stand for it.  So that the network doesn't depend on the habits of a few
 sites, it also sees the sampled pages rearranged: other names for the parts,
 other parts around and inside the article, and parts without a telling name.
 """
@@ -30,6 +31,10 @@ from trawlspark.llm.words import per_text, split_words, text_groups
 
 PATH_BUCKETS, WORD_BUCKETS = 288, 32
 SAMPLE_PAGES, REARRANGED = 300, 2
+#: Examples that the network needs at least; few pages are rearranged more often.
+LEAST_EXAMPLES = 600
+#: Words from which on an unlinked block reads like part of an article.
+SENTENCE_WORDS = 8
 
 #: Words in tags, classes and ids that name a part of a page.
 ARTICLE = "article main content post entry story"
@@ -44,6 +49,9 @@ OTHER_PARTS = {
     "comments": "comments comment replies discussion",
 }
 OTHER = frozenset(" ".join(OTHER_PARTS.values()).split())
+#: An element that may name an article, in a page's HTML.
+NAMED_ARTICLE = (r"(?i)<(?:article|main)\b|\b(?:class|id|role)\s*=\s*(?:\"[^\">]*?|'[^'>]*?|[^\s>\"']*?)"
+                 rf"(?<![a-z0-9])(?:{ARTICLE.replace(' ', '|')})(?![a-z0-9])")
 TAGS = frozenset("article main nav header footer aside form".split())
 
 
@@ -90,22 +98,30 @@ def named_label(path: tuple[tuple[str, ...], ...]) -> int | None:
     return None
 
 
+def likely_label(block: Block) -> int | None:
+    """A label for a block of a page that doesn't name its article: 1 for sentences, 0 for links and other parts."""
+    if named_label(block.path) == 0 or block.linked > 0.5:
+        return 0
+    return 1 if len(block.text.split()) >= SENTENCE_WORDS else None
+
+
 def _named_part(names: str, rng: np.random.Generator) -> tuple[str, ...]:
     """An element for a part of a page, under one of its usual names."""
     name = str(rng.choice(names.split()))
     return (name,) if name in TAGS and rng.random() < 0.7 else (str(rng.choice(["div", "section", "ul"])), name)
 
 
-def rearranged(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
+def rearranged(page: list[Block], label: list[int | None],
+               rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """A page with the same article in another setting, and its labels."""
     frame = (("html",), ("body",), *((("div",),) if rng.random() < 0.5 else ()))
     around = frame + (_named_part(ARTICLE, rng),)
-    inner = [b for b in page if named_label(b.path) == 1]
+    inner = [b for b, y in zip(page, label) if y == 1]
     if rng.random() < 0.4:  # long lists, tables and verse: many short blocks in a row
         place, line = int(rng.integers(0, len(inner) + 1)), min(inner, key=lambda b: len(b.text))
         text = " ".join(line.text.split()[:int(rng.integers(1, 8))])
         inner[place:place] = [Block(text, line.path, 0.0)] * int(rng.integers(4, 25))
-    spare = [b for b in page if named_label(b.path) == 0] or page
+    spare = [b for b, y in zip(page, label) if y == 0] or page
     out = [(Block(b.text, around + b.path[-1:] if b.path else around, b.linked), 1) for b in inner]
     for part in rng.choice(list(OTHER_PARTS), rng.integers(2, 7)):
         place = int(rng.choice([0, len(out), rng.integers(0, len(out) + 1)], p=[0.4, 0.4, 0.2]))
@@ -120,14 +136,20 @@ def rearranged(page: list[Block], rng: np.random.Generator) -> tuple[list[Block]
 
 
 def train_labeller(pages: list[list[Block]], seed: int = 11) -> SequenceLabeller | None:
-    """Fit the network to sampled pages whose parts have names; None if no page has any."""
+    """Fit the network to sampled pages that name their article, or else to those with sentences.
+
+    None if no page has either.
+    """
     rng = np.random.default_rng(seed)
     named = [(p, [named_label(b.path) for b in p]) for p in pages]
-    named = [(p, y) for p, y in named if 1 in y and None not in y]
+    named = [(p, y) for p, y in named if 1 in y]
+    if not named:
+        named = [(p, y) for p, y in ((p, [likely_label(b) for b in p]) for p in pages) if 1 in y]
     if not named:
         return None
-    examples = [(p, np.array(y, np.float32)) for p, y in named]
-    examples += [rearranged(p, rng) for p, _ in named for _ in range(REARRANGED)]
+    examples = [(p, np.array(y, np.float32)) for p, y in named]  # None becomes NaN
+    times = max(REARRANGED, LEAST_EXAMPLES // len(named))
+    examples += [rearranged(p, y, rng) for p, y in named for _ in range(times)]
     rows = block_features([p for p, _ in examples])
     for page in rows:  # without their words now and then, blocks aren't learned by heart
         page[rng.random(len(page)) < 0.6, PATH_BUCKETS:PATH_BUCKETS + WORD_BUCKETS] = 0
@@ -144,8 +166,10 @@ def main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMP
     except that ``text`` and ``n_chars`` replace columns of the same names.
     """
     place = F.pmod(F.xxhash64(pages[html_col]), F.lit(1 << 30)) / (1 << 30)
-    total = pages.count()
-    sample = pages.where(pages[html_col].isNotNull() & (place < sample_pages / max(total, 1))).select(html_col)
+    names = F.coalesce(pages[html_col].cast("string").rlike(NAMED_ARTICLE), F.lit(False))
+    total, named = pages.agg(F.count(F.lit(1)), F.count_if(names)).first()
+    usable = names if named else pages[html_col].isNotNull()
+    sample = pages.where(usable & (place < sample_pages / max(named or total, 1))).select(html_col)
     model = train_labeller([page_blocks(r[0]) for r in sorted(sample.limit(2 * sample_pages).collect())])
     shared = pages.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
@@ -157,8 +181,8 @@ def main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMP
             for _, _, data, offsets in text_groups(batch.column(0)):
                 whole = data.tobytes()
                 found = [page_blocks(whole[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
-                if shared.value is None:
-                    texts += [""] * len(found)
+                if shared.value is None:  # nothing but short blocks in the whole table
+                    texts += ["\n".join(b.text for b in blocks if likely_label(b) != 0) for blocks in found]
                     continue
                 for blocks, p in zip(found, shared.value.probabilities(block_features(found))):
                     texts.append("\n".join(b.text for b, x in zip(blocks, p) if x >= 0.5))
