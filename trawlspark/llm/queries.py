@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from trawlspark.llm.decontamination import contaminations
 from trawlspark.llm.language import languages, train_language_model
+from trawlspark.llm.lexical_search import ranked_documents
 from trawlspark.llm.main_text import main_text
 from trawlspark.llm.mixing import mixed_sizes
 from trawlspark.llm.packing import packed_rows
+from trawlspark.llm.periodic_runs import periodic_runs
 from trawlspark.llm.quality import quality_scores, train_quality_model
 from trawlspark.llm.repetition import repetition_rules
 from trawlspark.llm.simhash import near_duplicate_groups
 from trawlspark.llm.token_counts import token_counts
 from trawlspark.llm.tokenizers_io import default_tokenizer
+from trawlspark.llm.url_rules import SiteRule, url_verdicts
 
 #: Closes a document: the first id that the byte-level BPE ranks leave free.
 END_OF_TEXT = 50256
@@ -81,3 +84,36 @@ def document_languages(spark: SparkSession, store: str) -> DataFrame:
 def page_texts(spark: SparkSession, store: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(table(spark, store, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+#: Sites whose pages are taken or left out whatever their address looks like otherwise.
+SITE_RULES = (SiteRule("org", "/", True), SiteRule("example.org", "/es/", False), SiteRule("example.org", "/en/1", False),
+              SiteRule("com", "/fr/", True), SiteRule("com", "/de/", False))
+
+
+def page_verdicts(spark: SparkSession, store: str) -> DataFrame:
+    """Whether the address of every web page is allowed, and the site rule that decides."""
+    return url_verdicts(table(spark, store, "pages"), SITE_RULES)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most repetitive run, and digests of all runs and of the text without them.
+
+    The most repetitive run has the most periods; of equal ones the first
+    counts, then the one of the shortest period.
+    """
+    found = periodic_runs(docs)
+    best = F.aggregate(
+        "runs", F.lit(None).cast("struct<start:long,length:long,period:long>"),
+        lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run)
+        .otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, store: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    return ranked_documents(table(spark, store, "documents"), table(spark, store, "benchmark"))
