@@ -24,7 +24,7 @@ from trawlspark.llm.tables import map_batches, saved
 from trawlspark.llm.words import split_words, text_groups
 
 #: Places of a document's sketch.
-PLACES = 1024
+PLACES = 4096
 #: Questions asked together: at most so many, with so many terms.  Longer lists take several passes.
 BLOCK_ITEMS, BLOCK_TERMS = 256, 1 << 15
 #: Documents whose sketches are looked up at once, and how many are first scored for a question.

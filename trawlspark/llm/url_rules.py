@@ -21,9 +21,9 @@ from trawlspark.llm.tables import map_batches
 from trawlspark.llm.words import utf8
 
 #: Addresses that no site rule fits are blocked if one of these fits: hosts that
-#: name themselves after adverts, gambling, adult content or link spam.
+#: name themselves after adverts, gambling, adult content, medicines or link spam.
 JUNK_HOSTS = ("*.ads-**", "*.ad-**", "*.adserver**", "*.adult-**", "*.adult.**", "*.porn**", "*.xxx**", "*.casino**",
-              "*.bets-**", "*-bets.**", "*.bets.**", "*.spam-**", "*-spam.**", "*.link-farm**")
+              "*.bets-**", "*-bets.**", "*.bets.**", "*.spam-**", "*-spam.**", "*.link-farm**", "*.pills**", "*-pills.**", "*-pills-**")
 #: States of a block of addresses, in 64-bit words.
 BLOCK_WORDS = 1 << 20
 
