@@ -38,6 +38,8 @@ def _norm(v, digits: int):
             return 0.0
         mag = math.floor(math.log10(abs(v)))
         return round(v, digits - 1 - mag)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x, digits)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):

@@ -9,6 +9,8 @@ checked, so an oversized input fails loudly instead of exhausting memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = defaults.MAX_RULE_ROWS,
     return df
 
 
+def unique_labels(names: list[str], taken: Iterable[str] = ()) -> list[str]:
+    """Column labels for ``names`` that differ by more than case from each other and from ``taken``."""
+    used, labels = {t.lower() for t in taken}, []
+    for name in names:
+        label, number = name, 1
+        while label.lower() in used:
+            number += 1
+            label = f"{name} ({number})"
+        used.add(label.lower())
+        labels.append(label)
+    return labels
+
+
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]):
     """``left.c <=> right.c`` for every column: nulls match nulls."""
     cond = None

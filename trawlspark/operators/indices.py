@@ -72,3 +72,36 @@ def survey_indices(raised: DataFrame, excluded_years: DataFrame | None = None,
     return g.select("survey_year", "group", "group_order", "abundance", "biomass",
                     (F.col("biomass") * F.try_element_at(factor_map, F.col("group")))
                     .alias("biomass_keff"))
+
+
+def index_precision(indices: DataFrame, totals: DataFrame, coverage: DataFrame,
+                    divisor: float = defaults.INDEX_DIVISOR) -> DataFrame:
+    """Standard error and coefficient of variation of every published index.
+
+    The tows of a stratum are a random sample of it, so its mean has the error
+    ``s / sqrt(n)``, and strata are independent (Cochran 1977, chapter 5).  A
+    stratum with a single tow tells nothing of its error and adds none; such
+    strata and those without a tow are counted, as the errors are too small by
+    what they hide.  Variances are merged from partial ones, so no task holds a
+    stratum's tows.
+    """
+    area = coverage.select("survey_year", "stratum", F.coalesce("coverage", F.lit(0.0)).alias("area"))
+    sampled = totals.where(F.col("stratum").isNotNull()).groupBy("survey_year", "stratum", "group").agg(
+        F.count(F.lit(1)).alias("n"), *(F.coalesce(F.var_samp(m), F.lit(0.0)).alias(m) for m in ("density", "biomass")))
+
+    def error(measure: str):
+        return F.sqrt(F.sum(F.col("area") * F.col("area") * F.col(measure) / F.col("n"))) / F.lit(divisor)
+    errors = sampled.join(area, ["survey_year", "stratum"]).groupBy("survey_year", "group").agg(
+        error("density").alias("_abundance"), error("biomass").alias("_biomass"))
+    tows = sampled.groupBy("survey_year", "stratum").agg(F.max("n").alias("n"))
+    surveyed = F.col("area") > 0
+    strata = area.join(tows, ["survey_year", "stratum"], "left").groupBy("survey_year").agg(
+        F.count_if(surveyed & (F.col("n") == 1)).alias("single_tow_strata"),
+        F.count_if(surveyed & F.col("n").isNull()).alias("unsampled_strata"))
+    found = indices.join(errors, ["survey_year", "group"], "left").join(strata, "survey_year", "left")
+    columns = []
+    for index in ("abundance", "biomass"):
+        se = F.coalesce(f"_{index}", F.lit(0.0))
+        columns += [index, se.alias(f"{index}_se"),
+                    F.when(F.col(index) != 0, se / F.col(index)).alias(f"{index}_cv")]
+    return found.select("survey_year", "group", "group_order", *columns, "single_tow_strata", "unsampled_strata")

@@ -20,7 +20,7 @@ from trawlspark.functions.columns import (
     raise_length_distribution,
     swept_area_density,
 )
-from trawlspark.operators.dimensions import checked_rows
+from trawlspark.operators.dimensions import checked_rows, unique_labels
 
 # Tow and catch attributes that key the per-tow length summary.
 SUMMARY_TOW_KEY = ["survey_year", "platformname", "station", "stratum", "serialnumber",
@@ -163,17 +163,6 @@ def length_class_order(summary: DataFrame) -> DataFrame:
     return classes.withColumn("class_order", F.row_number().over(w))
 
 
-def _unique_labels(values: list[str]) -> dict[str, str]:
-    """Column labels that stay distinct even when values differ only by case."""
-    seen: dict[str, int] = {}
-    out = {}
-    for v in values:
-        key = v.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out[v] = v if seen[key] == 1 else f"{v} ({seen[key]})"
-    return out
-
-
 LENGTH_MEASURES = ["n", "proportion", "lengthdistribution", "sum_keff", "lengthdistribution_keff"]
 
 
@@ -216,7 +205,7 @@ def transpose_frequency(freq: DataFrame) -> DataFrame:
     freq = freq.withColumn("_name", F.coalesce("scientificname", F.lit(NO_NAME)))
     names = [r["_name"] for r in checked_rows(
         freq.select("_name").distinct().orderBy(F.col("_name") == NO_NAME, "_name"), "species names")]
-    labels = _unique_labels(names)
+    labels = dict(zip(names, unique_labels(names)))
     measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("percent", "percent_keff")])
     label_map = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(labels[n]))])
     long = freq.select("survey_year", "lgr", "lengthgroup", F.explode(measures).alias("_m"),

@@ -93,6 +93,11 @@ def orphan_records(spark: SparkSession, store: str) -> DataFrame:
     return Q.orphan_records(s.mission, s.fishstation, s.catchsample, s.individual)
 
 
+def snapshot_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Records that a newer snapshot of a cruise added, removed or changed."""
+    return _survey(spark, store).snapshot_changes
+
+
 # -- tows -------------------------------------------------------------------------------
 def valid_tows(spark: SparkSession, store: str) -> DataFrame:
     """Tows fit for the index with cruise attributes, midpoint and stratum."""
@@ -211,6 +216,11 @@ def species_density_matrix(spark: SparkSession, store: str) -> DataFrame:
     return G.species_density_matrix(_survey(spark, store).density)
 
 
+def wide_tows(spark: SparkSession, store: str) -> DataFrame:
+    """Tows with all their columns and arrays of their densities by species and by group."""
+    return _survey(spark, store).wide_tows
+
+
 # -- groups and indices -------------------------------------------------------------------
 def catch_group_assignment(spark: SparkSession, store: str) -> DataFrame:
     """Density rows under every reporting group that lists them."""
@@ -255,6 +265,11 @@ def survey_indices(spark: SparkSession, store: str) -> DataFrame:
     return _survey(spark, store).indices
 
 
+def index_precision(spark: SparkSession, store: str) -> DataFrame:
+    """Standard error and coefficient of variation of every published index."""
+    return _survey(spark, store).precision
+
+
 def survey_indices_with_empty_tows(spark: SparkSession, store: str) -> DataFrame:
     """Indices with tows lacking any kept catch counted as zeros."""
     return _survey(spark, store).indices_with_empty_tows

@@ -15,6 +15,7 @@ overwrite), so reruns are idempotent and other years are untouched.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,20 @@ from trawlspark.defaults import TOW_KEY
 from trawlspark.operators import groups as G
 from trawlspark.operators import lengths as L
 from trawlspark.operators import quality as Q
-from trawlspark.operators.dimensions import checked_broadcast
+from trawlspark.operators import wide as W
+from trawlspark.operators.dimensions import checked_broadcast, checked_rows
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 from trawlspark.sources.tables import SurveyTables
-from trawlspark.sources.writers import counts_by_year, empty_years, read_table, write_by_year
+from trawlspark.sources.writers import (counts_by_year, empty_years, read_table, replace_years, write_by_year,
+                                        written_years)
 
 LEVEL_DROP = ["missiontype", "source_file", "row_order"]
 INDEX_COLUMNS = ["survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff"]
 LEVELS = ["mission", "fishstation", "catchsample", "individual"]
+# The wide tow tables: which array of a tow row becomes columns, and with which measure.
+WIDE_TABLES = {"density_by_species": ("species", "density"), "biomass_by_species": ("species", "biomass"),
+               "density_by_group": ("groups", "density"), "biomass_by_group": ("groups", "biomass")}
 
 
 def _reports(s: Survey) -> dict[str, DataFrame]:
@@ -45,11 +51,15 @@ def _reports(s: Survey) -> dict[str, DataFrame]:
         "tow_group_totals": s.tow_group_totals,
         "stratum_group_means": s.stratum_means,
         "survey_indices": s.indices,
+        "index_precision": s.precision,
         "stratum_length_stats": L.length_stats(s.length_counts, ["survey_year", "stratum", "aphia", "scientificname"]),
         "survey_length_stats": L.length_stats(s.length_counts, ["survey_year", "aphia", "scientificname"]),
         "length_class_summary": s.length_summary,
         "corrected_tow_density": s.corrected_density,
         "length_frequency": s.length_frequency,
+        "length_class_matrix": L.length_class_matrix(s.length_summary, s.length_class_order),
+        "length_frequency_table": L.transpose_frequency(s.length_frequency),
+        "kriged_density_grid": jobs.kriged_density_grid(s.spark, s),
         "tow_map_layer": s.tows.select(*TOW_KEY, "platformname", "lat", "lon", "x", "y", "stratum"),
         "density_map_layer": s.density_map,
         "length_map_layer": s.length_map,
@@ -58,11 +68,39 @@ def _reports(s: Survey) -> dict[str, DataFrame]:
     }
 
 
+def write_wide_tows(s: Survey, out: str, years: list[int] | None = None, skipped: DataFrame | None = None) -> None:
+    """Write densities and biomasses by species and by group, each with a column per species or group.
+
+    The columns of a year are its own species, so each year is written by
+    itself, under ``survey_year=<year>`` of each table.  ``years`` are the years
+    that may not keep earlier rows, by default all; those in ``skipped`` aren't
+    written.
+    """
+    rows = s.wide_tows
+    if skipped is not None:
+        rows = rows.join(skipped, "survey_year", "left_anti")
+    names = checked_rows(rows.groupBy("survey_year").agg(
+        F.first("species.scientificname").alias("species"), F.first("groups.group").alias("groups")), "survey years")
+
+    def write(task) -> None:
+        (table, (array, measure)), year = task
+        wide = W.value_columns(rows.where(F.col("survey_year") == year["survey_year"]), array, year[array], measure)
+        wide.drop("survey_year").write.mode("overwrite").parquet(f"{out}/{table}/survey_year={year['survey_year']}")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, [(table, year) for table in WIDE_TABLES.items() for year in names]))
+    for table in WIDE_TABLES:
+        old = written_years(s.spark, f"{out}/{table}") - {year["survey_year"] for year in names}
+        empty_years(s.spark, f"{out}/{table}", old if years is None else old & set(years))
+
+
 def _check_year(s: Survey) -> None:
     if s.unresolved.limit(1).count() > 0:
         raise Q.SurveyCheckFailed(f"survey year {s.year}: catch rows without any name")
     if s.reconciliation.where(~F.col("ok")).limit(1).count() > 0:
         raise Q.SurveyCheckFailed(f"survey year {s.year}: merged catch count does not reconcile")
+    if s.coverage.where(F.col("survey_year") == s.year).limit(1).count() == 0:
+        raise Q.SurveyCheckFailed(f"survey year {s.year}: no surveyed areas")
 
 
 def latest_year(spark: SparkSession, store: str) -> int:
@@ -81,10 +119,8 @@ def process_year(spark: SparkSession, store: str, year: int, out: str) -> DataFr
     s = Survey(SurveyTables.from_folder(spark, store), year=year)
     _check_year(s)
     for name, df in _reports(s).items():
-        path = os.path.join(out, name)
-        write_by_year(df, path)
-        if not df.limit(1).count():
-            empty_years(spark, path, [year])
+        replace_years(df, os.path.join(out, name), [year])
+    write_wide_tows(s, out, [year])
     return spark.read.parquet(os.path.join(out, "survey_indices")) \
         .where(F.col("survey_year") == year).select(*INDEX_COLUMNS)
 
@@ -103,13 +139,8 @@ def _all_years(s: Survey, out: str, asked: list[int] | None = None) -> None:
     reports = {name: df.join(bad, "survey_year", "left_anti") for name, df in _reports(s).items()}
     reports |= {"unresolved_names": s.unresolved, "merge_reconciliation": s.reconciliation}
     for name, df in reports.items():
-        path = os.path.join(out, name)
-        stored = read_table(s.spark, path)
-        before = set() if stored is None else {r[0] for r in stored.select("survey_year").distinct().collect()}
-        write_by_year(df, path)
-        old = before if asked is None else before & set(asked)
-        if old:
-            empty_years(s.spark, path, old - {r[0] for r in df.select("survey_year").distinct().collect()})
+        replace_years(df, os.path.join(out, name), asked)
+    write_wide_tows(s, out, asked, bad)
 
 
 def process_all_years(spark: SparkSession, store: str, out: str) -> DataFrame:
@@ -132,7 +163,12 @@ def refresh_year_reports(spark: SparkSession, store: str, out: str) -> DataFrame
     ledger_path = os.path.join(out, "_processed_files")
     ledger = read_table(spark, ledger_path)
     if ledger is None:
-        affected = current.select("survey_year").distinct()
+        # Nothing tells which files the stored reports hold, so their years are redone too.
+        stored = read_table(spark, os.path.join(out, "tow_catch_density"))
+        affected = current.select("survey_year")
+        if stored is not None:
+            affected = affected.unionByName(stored.select("survey_year"))
+        affected = affected.distinct()
     else:
         new = current.join(ledger, ["survey_year", "source_file"], "left_anti")
         gone = ledger.join(current, ["survey_year", "source_file"], "left_anti")
@@ -175,12 +211,8 @@ def write_download_status(spark: SparkSession, store: str, out: str) -> DataFram
     status false; the other cruises are written all the same.
     """
     plan = jobs.snapshot_download_plan(spark, store)
-    cols = plan.columns
-    write_by_year(plan, out)
-    years = {r[0] for r in plan.select("survey_year").distinct().collect()}
-    stored = spark.read.parquet(out)
-    empty_years(spark, out, {r[0] for r in stored.select("survey_year").distinct().collect()} - years)
-    return spark.read.parquet(out).select(*cols)
+    replace_years(plan, out)
+    return spark.read.parquet(out).select(*plan.columns)
 
 
 TAXON_CACHE_COLUMNS = ["aphiaid", "scientificname", "origin", "added_at"]
@@ -224,13 +256,20 @@ def written_density(spark: SparkSession, store: str) -> DataFrame:
     return _written(jobs.tow_catch_density(spark, store), _out(spark, store, "tow_catch_density"))
 
 
+def wide_tow_reports(spark: SparkSession, store: str) -> DataFrame:
+    """Write the wide tow tables of every year; returns the rows that they are made of."""
+    s = jobs._survey(spark, store)
+    write_wide_tows(s, _out(spark, store, "wide_tow_reports"))
+    return s.wide_tows
+
+
 def written_indices(spark: SparkSession, store: str) -> DataFrame:
     """Write and return the yearly indices, each year replacing its earlier ones."""
     return _written(jobs.survey_indices(spark, store), _out(spark, store, "survey_indices"))
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    write_by_year(df, path)
+    replace_years(df, path)
     return df
 
 

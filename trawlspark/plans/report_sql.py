@@ -11,6 +11,8 @@ both and compare.
 
 from __future__ import annotations
 
+from trawlspark.sources.cruise_xml import CATCHSAMPLE_FIELDS, FISHSTATION_FIELDS, INDIVIDUAL_FIELDS
+
 _TOW = "survey_year, startyear, platform, missionnumber, serialnumber"
 _MK = "survey_year, startyear, platform, missionnumber"
 
@@ -439,6 +441,39 @@ COVERAGE_BY_YEAR_SQL = _with("coverage") + "SELECT * FROM coverage"
 STRATUM_RAISED_INDICES_SQL = _with(*_IDX) + "SELECT * FROM raised"
 SURVEY_INDICES_SQL = _with(*_IDX) + _indices("raised")
 SURVEY_INDICES_WITH_EMPTY_TOWS_SQL = _with(*_IDX, "totals_all", "means_all", "raised_all") + _indices("raised_all")
+
+_TOW_COLUMNS = """nation, catchplatform, station, fixedstation, stationstartdate, stationstarttime, stationstopdate,
+  stationstoptime, stationtype, latitudestart, longitudestart, latitudeend, longitudeend, system, area, location,
+  bottomdepthstart, bottomdepthstop, bottomdepthmean, fishingdepthstart, fishingdepthstop, fishingdepthcount,
+  fishingdepthmax, fishingdepthmin, fishingdepthmean, fishingdepthtemperature, gearno, sweeplength, gear, gearcount,
+  direction, gearflow, vesselspeed, logstart, logstop, distance, gearcondition, samplequality"""
+_cte("species_values", SPECIES_DENSITY_MATRIX_SQL[SPECIES_DENSITY_MATRIX_SQL.rindex("SELECT t.survey_year"):])
+WIDE_TOWS_SQL = _with(*_IDX, "species_values") + f"""
+SELECT {_TOW}, platformname, cruise, {_TOW_COLUMNS}, lat, lon, stratum, species, "groups"
+FROM tows JOIN (
+  SELECT {_TOW}, list({{'scientificname': scientificname, 'density': density, 'biomass': biomass}}
+                      ORDER BY scientificname NULLS FIRST) AS species
+  FROM species_values GROUP BY ALL) USING ({_TOW})
+JOIN (
+  SELECT {_TOW}, list({{'group': "group", 'density': density, 'biomass': biomass}} ORDER BY group_order, "group") AS "groups"
+  FROM (SELECT DISTINCT {_TOW}, "group", group_order, density, biomass FROM totals) GROUP BY ALL) USING ({_TOW})"""
+INDEX_PRECISION_SQL = _with(*_IDX) + f""", published AS ({_indices("raised")}),
+area AS (SELECT survey_year, stratum, coalesce(coverage, 0) AS area FROM coverage),
+spread AS (
+  SELECT survey_year, stratum, "group", count(*) AS n, coalesce(var_samp(density), 0) AS vd,
+         coalesce(var_samp(biomass), 0) AS vb
+  FROM totals WHERE stratum IS NOT NULL GROUP BY ALL),
+errors AS (
+  SELECT survey_year, "group", sqrt(sum(area * area * vd / n)) / 1000000 AS a, sqrt(sum(area * area * vb / n)) / 1000000 AS b
+  FROM spread JOIN area USING (survey_year, stratum) GROUP BY ALL),
+strata AS (
+  SELECT survey_year, count(*) FILTER (area > 0 AND n = 1) AS single_tow_strata,
+         count(*) FILTER (area > 0 AND n IS NULL) AS unsampled_strata
+  FROM area LEFT JOIN (SELECT DISTINCT survey_year, stratum, n FROM spread) USING (survey_year, stratum) GROUP BY ALL)
+SELECT survey_year, "group", group_order, abundance, coalesce(a, 0) AS abundance_se,
+       coalesce(a, 0) / nullif(abundance, 0) AS abundance_cv, biomass, coalesce(b, 0) AS biomass_se,
+       coalesce(b, 0) / nullif(biomass, 0) AS biomass_cv, single_tow_strata, unsampled_strata
+FROM published LEFT JOIN errors USING (survey_year, "group") LEFT JOIN strata USING (survey_year)"""
 COVERAGE_GAPS_SQL = _with("coverage") + """
 SELECT stratum, survey_year, 'not surveyed' AS issue FROM coverage WHERE coverage = 0
 UNION ALL SELECT stratum, survey_year, 'no value' FROM coverage WHERE coverage IS NULL
@@ -531,6 +566,36 @@ _cte("grid_cover", _cover("grid_rings", "gid"))
 PREDICTION_GRID_SQL = _with("edges", "grid_meta", "grid_pts", "grid_rings", "grid_cover") + """
 SELECT p.x, p.y, c.stratum FROM grid_pts p JOIN grid_cover c USING (gid)"""
 
+_cte("file_pairs", f"""
+    SELECT * FROM (SELECT {_MK}, lag(source_file) OVER (PARTITION BY {_MK} ORDER BY source_file) AS old_file,
+                          source_file AS new_file
+                   FROM (SELECT DISTINCT {_MK}, source_file FROM mission)) WHERE old_file IS NOT NULL""")
+_cte("file_sides", """
+    SELECT *, new_file AS source_file, true AS newer FROM file_pairs
+    UNION ALL SELECT *, old_file, false FROM file_pairs""")
+
+
+def _changes(level: str, fields: list, key: list[str]) -> str:
+    """Changed records of a level: the distinct values of each column under a key, old against new."""
+    columns = sorted(["missiontype"] + [name for name, _, is_key in fields if not is_key])
+    sets = ", ".join(f"""list_sort(list(DISTINCT coalesce("{c}"::VARCHAR, '<null>'))) AS "{c}" """ for c in columns)
+    keys = ", ".join([_MK, *key, "old_file", "new_file"])
+    held = f"""(SELECT {keys}, newer, {sets} FROM {level} JOIN file_sides USING ({_MK}, source_file) GROUP BY ALL)"""
+    changed = ", ".join(f"""CASE WHEN o."{c}" <> n."{c}" THEN '{c}' END""" for c in columns)
+    nulls = ", ".join((k if k in key else f"CAST(NULL AS INTEGER) AS {k}") for k in ("serialnumber", "catchsampleid", "specimenid"))
+    return f"""SELECT {_MK}, old_file, new_file, '{level}' AS level, {nulls}, change,
+           CASE WHEN change = 'changed' THEN changed_columns ELSE [] END AS changed_columns
+    FROM (SELECT *, CASE WHEN o.newer IS NULL THEN 'added' WHEN n.newer IS NULL THEN 'removed' ELSE 'changed' END AS change,
+                 list_filter([{changed}], lambda c: c IS NOT NULL) AS changed_columns
+          FROM (FROM {held} WHERE NOT newer) o FULL JOIN (FROM {held} WHERE newer) n USING ({keys}))
+    WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
+
+SNAPSHOT_CHANGES_SQL = _with("file_pairs", "file_sides") + " UNION ALL ".join([
+    _changes("fishstation", FISHSTATION_FIELDS, ["serialnumber"]),
+    _changes("catchsample", CATCHSAMPLE_FIELDS, ["serialnumber", "catchsampleid"]),
+    _changes("individual", INDIVIDUAL_FIELDS, ["serialnumber", "catchsampleid", "specimenid"])])
+
 
 def all_sql() -> dict[str, str]:
     """Report name -> reference SQL."""

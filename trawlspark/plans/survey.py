@@ -13,11 +13,12 @@ densities are computed.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trawlspark.defaults import KEFF_SPECIES, MISSION_KEY, TOW_KEY
@@ -27,11 +28,14 @@ from trawlspark.operators import groups as G
 from trawlspark.operators import indices as I
 from trawlspark.operators import lengths as L
 from trawlspark.operators import quality as Q
+from trawlspark.operators import snapshots as SN
 from trawlspark.operators import spatial as S
 from trawlspark.operators import stations as ST
 from trawlspark.operators import taxonomy as T
+from trawlspark.operators import wide as W
 from trawlspark.operators.currency import current_rows, current_survey_files
 from trawlspark.session import shared_dir
+from trawlspark.sources.cruise_xml import FISHSTATION_FIELDS
 from trawlspark.sources.tables import SurveyTables
 
 # Tow attributes carried on every catch row after the tow join.
@@ -40,12 +44,15 @@ TOW_ATTRIBUTES = ["platformname", "cruise", "station", "stationstartdate", "stat
                   "fishingdepthmax", "lat", "lon", "stratum"]
 
 
+log = logging.getLogger(__name__)
+
+
 class Survey:
     """All derived tables of a survey store.
 
     ``year`` restricts every level to one survey year (read with a pushed-down
     filter).  ``cruises`` is an optional DataFrame of ``(survey_year, cruise)``
-    that restricts the survey to those cruises' missions.
+    that restricts the survey to those cruises' missions, as their current files name them.
     """
 
     def __init__(self, tables: SurveyTables, year: int | None = None,
@@ -87,16 +94,17 @@ class Survey:
 
     @cached_property
     def mission_rows(self) -> DataFrame:
-        m = self._level("mission")
-        if self.cruises is not None:
-            m = m.join(self.cruises.select("survey_year", "cruise").distinct(),
-                       ["survey_year", "cruise"], "left_semi")
-        return m
+        return self._level("mission")
 
     @cached_property
     def chosen_files(self) -> DataFrame:
         """One row per cruise; staged because every level's current rows depend on it."""
-        return self._stage(current_survey_files(self.mission_rows), "current_files")
+        chosen = current_survey_files(self.mission_rows)
+        if self.cruises is not None:
+            listed = current_rows(self.mission_rows, chosen).join(
+                self.cruises.select("survey_year", "cruise").distinct(), ["survey_year", "cruise"], "left_semi")
+            chosen = chosen.join(listed.select(*MISSION_KEY).distinct(), MISSION_KEY, "left_semi")
+        return self._stage(chosen, "current_files")
 
     @cached_property
     def mission(self) -> DataFrame:
@@ -114,6 +122,11 @@ class Survey:
     def individual(self) -> DataFrame:
         return current_rows(self._level("individual"), self.chosen_files)
 
+    @cached_property
+    def snapshot_changes(self) -> DataFrame:
+        """What each newer file of a cruise changed, over all files and not only the current ones."""
+        return SN.snapshot_changes(self.chosen_files, {level: self._level(level) for level in SN.RECORD_KEYS})
+
     # -- rules and geometry ----------------------------------------------------------
     @cached_property
     def code_rules(self) -> DataFrame:
@@ -211,9 +224,21 @@ class Survey:
 
     @cached_property
     def density(self) -> DataFrame:
-        """Swept-area density and biomass per merged, depth-checked catch row."""
+        """Swept-area density and biomass per merged, depth-checked catch row.
+
+        Rows whose density can't be computed are counted while the table is
+        written, and a warning tells how many there are.
+        """
         kept = self.depth_flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        return self._stage(C.add_density(kept), "density")
+        rows = C.add_density(kept)
+        if not self.staged:
+            return rows
+        seen = Observation("densities")
+        rows = self._stage(rows.observe(seen, F.count_if(F.col("density").isNull()).alias("missing")), "density")
+        missing = seen.get.get("missing", 0)
+        if missing:
+            log.warning("%d catch rows have no density; the report missing_density lists them", missing)
+        return rows
 
     # -- groups and indices ------------------------------------------------------------
     @cached_property
@@ -222,7 +247,14 @@ class Survey:
 
     @cached_property
     def tow_group_totals(self) -> DataFrame:
-        return G.tow_group_totals(self.density, self.assigned, self.groups)
+        return self._stage(G.tow_group_totals(self.density, self.assigned, self.groups), "tow_group_totals")
+
+    @cached_property
+    def wide_tows(self) -> DataFrame:
+        """Tows with their own and their cruise's columns, and their values by species and by group."""
+        columns = [n for n, _, key in FISHSTATION_FIELDS if not key]
+        rows = self.tows.select(*TOW_KEY, "platformname", "cruise", *columns, "lat", "lon", "stratum")
+        return self._stage(W.wide_tows(rows, self.density, self.assigned, self.groups), "wide_tows")
 
     @cached_property
     def stratum_means(self) -> DataFrame:
@@ -249,6 +281,10 @@ class Survey:
     def indices(self) -> DataFrame:
         return I.survey_indices(self.raised, self.failing_years)
 
+    @cached_property
+    def precision(self) -> DataFrame:
+        return I.index_precision(self.indices, self.tow_group_totals, self.coverage)
+
     @cached_property
     def indices_with_empty_tows(self) -> DataFrame:
         """Indices in which every valid tow counts in its stratum mean."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,24 +23,48 @@ def write_by_year(df: DataFrame, path: str, fmt: str = "parquet") -> None:
        .save(path))
 
 
+def replace_years(df: DataFrame, path: str, years: Iterable[int] | None = None) -> None:
+    """Write ``df`` by year, so that none of ``years`` keeps earlier rows.
+
+    A stored year among ``years`` (by default every stored year) for which
+    ``df`` has no rows ends empty.  Which years have rows is counted while they
+    are written.
+    """
+    old = written_years(df.sparkSession, path)
+    old = sorted(old if years is None else old & set(years))
+    if not old:
+        return write_by_year(df, path)
+    seen = Observation(f"years of {path}")
+    write_by_year(df.observe(seen, *(F.count_if(F.col("survey_year") == y).alias(str(y)) for y in old)), path)
+    empty_years(df.sparkSession, path, [y for y in old if not seen.get.get(str(y))])
+
+
+def written_years(spark: SparkSession, path: str) -> set[int]:
+    """The years of which a written report holds rows."""
+    stored = read_table(spark, path)
+    return set() if stored is None else {r[0] for r in stored.select("survey_year").distinct().collect()}
+
+
 def empty_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
     """Leave no rows of these years in a written report; years that it lacks change nothing."""
     stored = read_table(spark, path)
     if stored is None:
         return
-    held = {r.survey_year for r in stored.where(F.col("survey_year").isin(list(years))).select("survey_year")
-            .distinct().collect()}
+    held = written_years(spark, path) & set(years)
     nothing = stored.drop("survey_year").where(F.lit(False))
     for year in held:
         spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path}/survey_year={year}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A written report, or None when it does not exist yet."""
+    """A written report, or None when it doesn't exist yet or has no files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where):
+        return None
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # the folder may not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
