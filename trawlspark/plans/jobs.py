@@ -407,6 +407,13 @@ def kriged_density_grid(spark: SparkSession, store: str) -> DataFrame:
     return GS.krige(obs, fits, lambda groups: S.lattice(groups, spec, s.strata), groups=s.corrected_density)
 
 
+def kriging_cross_validation(spark: SparkSession, store: str) -> DataFrame:
+    """Every observed tow of a kriged species, predicted from all the others."""
+    from trawlspark.operators import geostats as GS
+    obs = _observations(_survey(spark, store))
+    return GS.cross_validation(obs, GS.fit_variograms(_band_table(obs)).checkpoint(eager=True))
+
+
 # -- cruise files ----------------------------------------------------------------------------
 def cruise_file_records(spark: SparkSession, store: str) -> DataFrame:
     """Every record of the stored cruise files with its level, keys and position."""
