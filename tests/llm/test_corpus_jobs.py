@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trawlspark.llm.components import connected_components
-from trawlspark.llm.decontamination import TestIndex, contaminations, decontaminated, longest_overlap, text_words
+from trawlspark.llm.decontamination import PassageIndex, contaminations, decontaminated, longest_overlap, text_words
 from trawlspark.llm.html_blocks import page_blocks
 from trawlspark.llm.lstm import Lstm
-from trawlspark.llm.main_text import main_text
+from trawlspark.llm.main_text import main_text, named_label, path_vector
 from trawlspark.llm.mixing import mixed_documents, mixed_sizes
 from trawlspark.llm.secret_scan import candidates, scan_secrets
 
@@ -92,7 +93,7 @@ def test_passages_are_found_despite_changed_words(spark):
 @pytest.mark.parametrize("n", range(5, 21))
 def test_every_choice_of_changed_words_is_found(n):
     item = [f"w{i}" for i in range(n)]
-    index = TestIndex.build([n], [" ".join(item)])
+    index = PassageIndex.build([n], [" ".join(item)])
     texts = [" ".join("changed" if i in places else w for i, w in enumerate(item))
              for places in itertools.combinations(range(n), n // 5)]
     found = {low + hit[0] for low, _, words in text_words(pa.array(texts)) for hit in index.search(words)}
@@ -113,6 +114,23 @@ def test_blocks_of_careless_markup():
     assert [b.text for b in page_blocks(html)] == ["a b cd", "e & f", "x", "y", "t <i>"]
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<p>a</p><svg-icon></svg-icon><p>b</p>", ["a", "b"]), ("<title-bar>a</title-bar><p>b", ["a", "b"]),
+    ("a <svg/> b<svg class='x' /><p>c", ["a b", "c"]), ("super<wbr>cali", ["supercali"]), ("<title>x</title><p>a", ["a"]),
+    ("a <svg><g><title>x</title><text>y</text></g><path d='z'/></svg> b", ["a b"]), ("<svg><g>x<p>a</p><svg>y</svg>b", ["a", "b"]),
+    ("<a>x <svg>y</svg>z</a><script>a<b</script >c", ["x zc"])])
+def test_custom_elements_and_drawings(html, blocks):
+    assert [b.text for b in page_blocks(html)] == blocks
+
+
+def test_deeply_nested_elements_take_little_time():
+    begin = time.process_time()
+    blocks = page_blocks("".join(f"<div class='c{i % 7}'>t{i}" for i in range(10_000)) + "</div>" * 10_000 + "<p>end")
+    assert len(blocks) == 10_001 and blocks[-1].text == "end"
+    assert {named_label(b.path) for b in blocks} == {None} and path_vector(blocks[9_999].path).sum() > 8
+    assert time.process_time() - begin < 5
+
+
 def test_lstm_gradients_equal_differences():
     rng = np.random.default_rng(0)
     cell, x = Lstm.start(3, 4, rng), rng.normal(size=(5, 2, 3)).astype(np.float32)
@@ -162,6 +180,20 @@ def test_articles_of_few_pages_with_unnamed_parts(spark, name):
     assert all("\n".join(t) in found[k] and "item 3" not in found[k] for k, t in enumerate(texts))
 
 
+def test_other_columns_of_pages_stay(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "x", "y")], "page_id long, body string, html string, html_ string")
+    assert [tuple(r) for r in main_text(pages, html_col="body").collect()] == [(1, "x", "y", "a", 1)]
+    assert main_text(pages.limit(0), html_col="body").count() == 0
+
+
+def test_long_runs_of_letters_are_scanned_once(spark):
+    texts = ["a" * 1_000_000, "key" * 300_000, "a" * 300_000 + "1", "password-" * 100_000 + '= "abc!defg!h"']
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    begin = time.monotonic()
+    assert sorted((r.doc_id, len(r.candidate)) for r in candidates(docs).collect()) == [(2, 300_001), (3, 10)]
+    assert time.monotonic() - begin < 60
+
+
 def test_secrets_are_told_from_checksums(spark):
     # Keys and checksums are made up: hashes of row numbers.
     kinds = spark.range(600).withColumns({"h": F.left(F.sha2(F.col("id").cast("string"), 256), F.lit(40)),

@@ -82,7 +82,7 @@ def longest_overlap(same: np.ndarray, similarity: float) -> tuple[int, int]:
 
 
 @dataclass(frozen=True)
-class TestIndex:
+class PassageIndex:
     """Words of test items and where each masked window occurs in them."""
 
     items: list
@@ -94,7 +94,7 @@ class TestIndex:
     possible: np.ndarray
 
     @classmethod
-    def build(cls, items: list, texts: list[str]) -> TestIndex:
+    def build(cls, items: list, texts: list[str]) -> PassageIndex:
         groups = [w for _, _, w in text_words(pa.array(texts, pa.large_string()))]
         hashes = np.concatenate([w.hash for w in groups] or [np.zeros(0, np.uint64)])
         sizes = np.concatenate([np.diff(w.first) for w in groups] or [np.zeros(0, np.int64)])
@@ -161,7 +161,7 @@ def test_blocks(tests: DataFrame, id_col: str, text_col: str) -> Iterator[Broadc
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         yield tests.sparkSession.sparkContext.broadcast(
-            TestIndex.build([r.item_id for r in rows], [r.text for r in rows]))
+            PassageIndex.build([r.item_id for r in rows], [r.text for r in rows]))
 
 
 def contaminations(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlspark.llm.html_blocks import Block, page_blocks
+from trawlspark.llm.html_blocks import OUTSIDE, Block, Path, page_blocks
 from trawlspark.llm.lstm import SequenceLabeller
 from trawlspark.llm.tables import map_batches
 from trawlspark.llm.words import per_text, split_words, text_groups
@@ -55,19 +55,31 @@ NAMED_ARTICLE = (r"(?i)<(?:article|main)\b|\b(?:class|id|role)\s*=\s*(?:\"[^\">]
 TAGS = frozenset("article main nav header footer aside form".split())
 
 
-@lru_cache(1 << 16)
-def path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    """Hashed names along a block's path; the innermost element's own tag counts apart."""
-    out = np.zeros(PATH_BUCKETS, np.float32)
-    for element in path:
-        for name in element:
-            for word in (name, name + "/"):  # two places, so that no two names share both
-                out[zlib.crc32(word.encode()) % (PATH_BUCKETS - 32)] = 1
-    if path:
-        out[PATH_BUCKETS - 32 + zlib.crc32(path[-1][0].encode()) % 32] = 1
+@lru_cache(1 << 14)
+def _places(element: tuple[str, ...]) -> list[int]:
+    """Two places for each name of an element, so that no two names share both."""
+    return [zlib.crc32(word.encode()) % (PATH_BUCKETS - 32) for name in element for word in (name, name + "/")]
+
+
+def _with_names(around: np.ndarray, element: tuple[str, ...]) -> np.ndarray:
+    """The hashed names of a path from those around its last element."""
+    out = around.copy()
+    out[_places(element)] = 1
     return out
 
 
+NO_NAMES = np.zeros(PATH_BUCKETS - 32, np.float32)
+NO_TAG = np.zeros(32, np.float32)
+
+
+def path_vector(path: Path) -> np.ndarray:
+    """Hashed names along a block's path; the innermost element's own tag counts apart."""
+    tag = NO_TAG.copy()
+    if path is not OUTSIDE:
+        tag[zlib.crc32(path.element[0].encode()) % 32] = 1
+    return np.concatenate([path.noted("names", NO_NAMES, _with_names), tag])
+
+
 def block_features(pages: list[list[Block]]) -> list[np.ndarray]:
     """A row per block for each page."""
     blocks = [b for page in pages for b in page]
@@ -87,15 +99,14 @@ def block_features(pages: list[list[Block]]) -> list[np.ndarray]:
     return np.split(rows, np.cumsum([len(page) for page in pages])[:-1])
 
 
-def named_label(path: tuple[tuple[str, ...], ...]) -> int | None:
+def _own_label(around: int | None, element: tuple[str, ...]) -> int | None:
+    names = set(element)
+    return 0 if names & OTHER else 1 if names & set(ARTICLE.split()) else around
+
+
+def named_label(path: Path) -> int | None:
     """1 if the innermost telling name around a block says article, 0 if another part, None if none tells."""
-    for element in reversed(path):
-        names = set(element)
-        if names & OTHER:
-            return 0
-        if names & set(ARTICLE.split()):
-            return 1
-    return None
+    return path.noted("label", None, _own_label)
 
 
 def likely_label(block: Block) -> int | None:
@@ -122,7 +133,7 @@ def rearranged(page: list[Block], label: list[int | None],
         text = " ".join(line.text.split()[:int(rng.integers(1, 8))])
         inner[place:place] = [Block(text, line.path, 0.0)] * int(rng.integers(4, 25))
     spare = [b for b, y in zip(page, label) if y == 0] or page
-    out = [(Block(b.text, around + b.path[-1:] if b.path else around, b.linked), 1) for b in inner]
+    out = [(Block(b.text, Path.of(*around, *([b.path.element] if b.path is not OUTSIDE else [])), b.linked), 1) for b in inner]
     for part in rng.choice(list(OTHER_PARTS), rng.integers(2, 7)):
         place = int(rng.choice([0, len(out), rng.integers(0, len(out) + 1)], p=[0.4, 0.4, 0.2]))
         inside = 0 < place < len(out) and out[place - 1][1] == out[place][1] == 1
@@ -131,7 +142,7 @@ def rearranged(page: list[Block], label: list[int | None],
         links = part in ("menu", "sidebar", "footer") and rng.random() < 0.8 or unnamed
         leaf = (("li",), ("a",)) if links else ((str(rng.choice(["p", "div", "span", "h3", "label"])),),)[0:1]
         texts = rng.choice([b.text for b in (page if part == "comments" else spare)], rng.integers(1, 7))
-        out[place:place] = [(Block(str(t), path + leaf, float(links)), 0) for t in texts]
+        out[place:place] = [(Block(str(t), Path.of(*path, *leaf), float(links)), 0) for t in texts]
     return [b for b, _ in out], np.array([y for _, y in out], np.float32)
 
 
@@ -162,8 +173,9 @@ def main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMP
     ``text`` holds the article's blocks in page order, one per line, with
     character references decoded and white space reduced to single spaces;
     ``n_chars`` is its length in characters.  A null or empty page, and one
-    without an article, has an empty text.  Other columns stay as they are,
-    except that ``text`` and ``n_chars`` replace columns of the same names.
+    without an article, has an empty text.  Repeated rows stay, and an empty
+    table gives no rows.  Other columns stay as they are, except that ``text``
+    and ``n_chars`` replace columns of the same names.
     """
     place = F.pmod(F.xxhash64(pages[html_col]), F.lit(1 << 30)) / (1 << 30)
     names = F.coalesce(pages[html_col].cast("string").rlike(NAMED_ARTICLE), F.lit(False))
@@ -173,7 +185,10 @@ def main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMP
     model = train_labeller([page_blocks(r[0]) for r in sorted(sample.limit(2 * sample_pages).collect())])
     shared = pages.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
-    source = pages.select(pages[html_col].cast("string").alias("html"), *(pages[c] for c in kept if c != "html"))
+    page = "html"
+    while page in {c.lower() for c in kept}:
+        page += "_"
+    source = pages.select(pages[html_col].cast("string").alias(page), *(pages[c] for c in kept))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

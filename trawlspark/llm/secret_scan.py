@@ -26,10 +26,11 @@ BESIDE = 3
 DICTIONARY_WORDS, COUNTED_WORDS = 300, 20_000
 WHITE = r"[\x20\x09-\x0D]+"
 RUN = rf"[A-Za-z0-9+/_\-]{{{LEAST_LENGTH},}}={{0,2}}"
-CANDIDATE = rf"(?=[A-Za-z+/_\-]*[0-9]){RUN}"
+#: A run is looked at only from its first sign, so that a long one without a digit is read once.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]){RUN}"
 #: What is quoted or assigned after a word that announces a secret: to the closing quote of the line,
 #: or to the next white space without closing punctuation.  Any sign may occur; eight characters are enough.
-ASSIGNED = (r"(?i)((?:passw|passphrase|passcode|pwd|secret|token|key|credential)[\w\-]*+[\"'\])\\]*+\s*+"
+ASSIGNED = (r"(?i)((?<![\w\-])(?>[\w\-]*?(?:passw|passphrase|passcode|pwd|secret|token|key|credential))[\w\-]*+[\"'\])\\]*+\s*+"
             r"(?:(?:=>|:=|[=:>])\s*+)?+)"
             r"(?:\"(?![^\n]{0,7}?(?<!\\)\")([^\n]{8,}?)(?<!\\)\"|'(?![^\n]{0,7}?(?<!\\)')([^\n]{8,}?)(?<!\\)'"
             r"|(?<=[=:>][ \t]{0,9})([^\s\"']\S{6,}[^\s.,;)\]}>\"']))")
