@@ -105,3 +105,27 @@ def index_precision(indices: DataFrame, totals: DataFrame, coverage: DataFrame,
         columns += [index, se.alias(f"{index}_se"),
                     F.when(F.col(index) != 0, se / F.col(index)).alias(f"{index}_cv")]
     return found.select("survey_year", "group", "group_order", *columns, "single_tow_strata", "unsampled_strata")
+
+
+def tow_influence(indices: DataFrame, totals: DataFrame, coverage: DataFrame,
+                  divisor: float = defaults.INDEX_DIVISOR) -> DataFrame:
+    """Every index as it would be without each tow of its year that has a stratum.
+
+    Leaving a tow out changes only its own stratum's mean, so the new index
+    follows from the stratum's sum and number of tows.  A stratum left without
+    a tow adds nothing.
+    """
+    tows = totals.where(F.col("stratum").isNotNull())
+    sums = tows.groupBy("survey_year", "stratum", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("density").alias("_density"), F.sum("biomass").alias("_biomass"))
+    sums = sums.join(coverage.select("survey_year", "stratum", "coverage"), ["survey_year", "stratum"], "left")
+    rows = (tows.join(sums, ["survey_year", "stratum", "group"])
+            .join(indices.select("survey_year", "group", "abundance", F.col("biomass").alias("index_biomass")),
+                  ["survey_year", "group"]))
+
+    def without(index: str, measure: str):
+        rest = F.when(F.col("n") > 1, (F.col(f"_{measure}") - F.col(measure)) / (F.col("n") - 1)).otherwise(F.lit(0.0))
+        return F.col(index) + F.coalesce("coverage", F.lit(0.0)) * (rest - F.col(f"_{measure}") / F.col("n")) / F.lit(divisor)
+    return rows.select(*defaults.TOW_KEY, "stratum", "group", "group_order", "density", "abundance",
+                       without("abundance", "density").alias("abundance_without"), F.col("index_biomass").alias("biomass"),
+                       without("index_biomass", "biomass").alias("biomass_without"))

@@ -216,3 +216,54 @@ def transpose_frequency(freq: DataFrame) -> DataFrame:
     return wide.select("survey_year", "measure", "lgr", "lengthgroup", *(
         F.coalesce(F.col(f"`{c}`"), F.when(F.count(F.col(f"`{c}`")).over(year) > 0, F.lit(0.0))).alias(c)
         for c in ordered))
+
+
+def abundance_at_length(summary: DataFrame, means: DataFrame, coverage: DataFrame, species=None,
+                        divisor: float = defaults.INDEX_DIVISOR) -> DataFrame:
+    """Fish of each length class in the surveyed area (millions), plain and corrected for the net.
+
+    Densities by length are averaged over all tows of a stratum that count in
+    the indices, so tows without such fish count as zero, and raised by its
+    surveyed area.
+    """
+    species = defaults.KEFF_SPECIES if species is None else species
+    rows = summary.where(F.col("aphia").isin(*species) & F.col("lgr").isNotNull())
+    sums = rows.groupBy("survey_year", "stratum", "aphia", "lgr").agg(
+        F.min("lengthgroup").alias("lengthgroup"),
+        *(F.sum(swept_area_density(c, "distance", "layers")).alias(c) for c in ("lengthdistribution", "lengthdistribution_keff")))
+    tows = means.groupBy("survey_year", "stratum").agg(F.max("n_tows").alias("n_tows"))
+    area = coverage.join(tows, ["survey_year", "stratum"]).select(
+        "survey_year", "stratum", (F.col("coverage") / F.col("n_tows") / F.lit(divisor)).alias("raise"))
+    raised = sums.join(area, ["survey_year", "stratum"], "left")
+    return raised.groupBy("survey_year", "aphia", "lgr").agg(
+        F.min("lengthgroup").alias("lengthgroup"),
+        *(F.coalesce(F.sum(F.col(c) * F.col("raise")), F.lit(0.0)).alias(name)
+          for c, name in (("lengthdistribution", "abundance"), ("lengthdistribution_keff", "abundance_keff"))))
+
+
+def fish_condition(fish: DataFrame, parts: DataFrame) -> DataFrame:
+    """How heavy the fish of a year were for their length, compared with all years of their species.
+
+    Weight grows with a power of length, so logarithms lie near a line (Le Cren,
+    1951).  Fish of one catch part and length are summed before they are joined
+    to their species, so the largest haul is a few hundred rows.
+    """
+    measured = fish.where((F.col("length") > 0) & (F.col("individualweight") > 0)).select(
+        *TOW_KEY, F.col("catchsampleid").alias("original_catchsampleid"), "length", "individualweight")
+    sums = measured.groupBy(*TOW_KEY, "original_catchsampleid", "length").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("individualweight").alias("weight"),
+        F.sum(F.log10("individualweight")).alias("y"))
+    sums = sums.join(parts.where(F.col("aphia").isNotNull()), TOW_KEY + ["original_catchsampleid"]).groupBy(
+        "survey_year", "aphia", "length").agg(*(F.sum(c).alias(c) for c in ("n", "weight", "y")))
+    x, n = F.log10("length"), F.col("n")
+    line = sums.groupBy("aphia").agg(
+        F.sum("n").alias("_n"), F.sum(n * x).alias("_x"), F.sum("y").alias("_y"), F.sum(x * F.col("y")).alias("_xy"),
+        F.sum(n * x * x).alias("_xx"), (F.min("length") < F.max("length")).alias("_several"))
+    slope = F.when(F.col("_several"), (F.col("_n") * F.col("_xy") - F.col("_x") * F.col("_y"))
+                   / (F.col("_n") * F.col("_xx") - F.col("_x") * F.col("_x")))
+    line = line.withColumn("slope", slope).select(
+        "aphia", "slope", ((F.col("_y") - F.col("slope") * F.col("_x")) / F.col("_n")).alias("intercept"))
+    usual = F.pow(F.lit(10.0), F.col("intercept") + F.col("slope") * x)
+    return sums.join(line, "aphia").groupBy("survey_year", "aphia").agg(
+        F.sum("n").alias("n_fish"), F.first("slope").alias("slope"), F.first("intercept").alias("intercept"),
+        (F.sum(F.col("weight") / usual) / F.sum("n")).alias("condition"))

@@ -270,6 +270,16 @@ def index_precision(spark: SparkSession, store: str) -> DataFrame:
     return _survey(spark, store).precision
 
 
+def tow_influence(spark: SparkSession, store: str) -> DataFrame:
+    """Every published index as it would be without each tow."""
+    return _survey(spark, store).tow_influence
+
+
+def distribution_shift(spark: SparkSession, store: str) -> DataFrame:
+    """Centre, spread and movement of every published group."""
+    return _survey(spark, store).distribution_shift
+
+
 def survey_indices_with_empty_tows(spark: SparkSession, store: str) -> DataFrame:
     """Indices with tows lacking any kept catch counted as zeros."""
     return _survey(spark, store).indices_with_empty_tows
@@ -336,6 +346,16 @@ def length_frequency_table(spark: SparkSession, store: str) -> DataFrame:
     return L.transpose_frequency(_survey(spark, store).length_frequency)
 
 
+def abundance_at_length(spark: SparkSession, store: str) -> DataFrame:
+    """Fish of each length class in the surveyed area, plain and corrected for the net."""
+    return _survey(spark, store).abundance_at_length
+
+
+def fish_condition(spark: SparkSession, store: str) -> DataFrame:
+    """Weight of each year's fish against what their species usually weighs at that length."""
+    return _survey(spark, store).fish_condition
+
+
 # -- maps ----------------------------------------------------------------------------------
 def density_map_layer(spark: SparkSession, store: str) -> DataFrame:
     """Corrected density per tow and species with position and decade class."""
@@ -421,6 +441,14 @@ def cruise_file_records(spark: SparkSession, store: str) -> DataFrame:
     return X.level_records(X.cruise_levels(spark.read.parquet(os.path.join(store, "cruise_files.parquet"))))
 
 
+def late_cruise_impact(spark: SparkSession, store: str) -> DataFrame:
+    """The published indices before and after the stored cruise files are taken into the survey."""
+    from trawlspark.plans.late import late_cruise_impact
+    from trawlspark.sources import cruise_xml as X
+    files = spark.read.parquet(os.path.join(store, "cruise_files.parquet"))
+    return late_cruise_impact(_survey(spark, store).tables, X.cruise_levels(files))
+
+
 # -- catalogue and manifest ------------------------------------------------------------------
 def normalized_manifest(spark: SparkSession, store: str) -> DataFrame:
     """Manifest rows with ship names cleaned for the catalogue."""

@@ -566,6 +566,55 @@ _cte("grid_cover", _cover("grid_rings", "gid"))
 PREDICTION_GRID_SQL = _with("edges", "grid_meta", "grid_pts", "grid_rings", "grid_cover") + """
 SELECT p.x, p.y, c.stratum FROM grid_pts p JOIN grid_cover c USING (gid)"""
 
+TOW_INFLUENCE_SQL = _with(*_IDX) + f""", published AS ({_indices("raised")}),
+placed AS (SELECT t.*, coalesce(c.coverage, 0) AS area FROM totals t LEFT JOIN coverage c USING (survey_year, stratum)
+           WHERE stratum IS NOT NULL),
+others AS (
+  SELECT a.*, coalesce(avg(b.density), 0) AS d, coalesce(avg(b.biomass), 0) AS b
+  FROM placed a LEFT JOIN placed b ON a.survey_year = b.survey_year AND a.stratum = b.stratum AND a."group" = b."group"
+    AND (a.startyear, a.platform, a.missionnumber, a.serialnumber) <> (b.startyear, b.platform, b.missionnumber, b.serialnumber)
+  GROUP BY ALL),
+means_of AS (SELECT survey_year, stratum, "group", avg(density) AS md, avg(biomass) AS mb FROM placed GROUP BY ALL)
+SELECT {_TOW}, stratum, "group", o.group_order, density, abundance, abundance + area * (d - md) / 1000000 AS abundance_without,
+       p.biomass, p.biomass + area * (b - mb) / 1000000 AS biomass_without
+FROM others o JOIN means_of USING (survey_year, stratum, "group") JOIN published p USING (survey_year, "group")"""
+DISTRIBUTION_SHIFT_SQL = _with(*_IDX) + f""", published AS ({_indices("raised")}),
+weighed AS (
+  SELECT t.survey_year, t."group", p.x, p.y,
+         t.density * coalesce(c.coverage, 0) / count(*) OVER (PARTITION BY t.survey_year, t.stratum, t."group") AS w
+  FROM totals t JOIN (SELECT DISTINCT {_TOW}, stratum, x, y FROM tows) p USING ({_TOW}, stratum)
+  LEFT JOIN coverage c USING (survey_year, stratum)),
+centre AS (SELECT survey_year, "group", sum(w * x) / sum(w) AS cx, sum(w * y) / sum(w) AS cy
+           FROM weighed GROUP BY ALL HAVING sum(w) <> 0),
+spread AS (SELECT survey_year, "group", cx, cy, sqrt(sum(w * ((x - cx) ** 2 + (y - cy) ** 2)) / sum(w)) AS spread
+           FROM weighed JOIN centre USING (survey_year, "group") GROUP BY ALL),
+moved AS (SELECT *, lag(survey_year) OVER g AS py, lag(cx) OVER g AS px, lag(cy) OVER g AS pyy
+          FROM spread JOIN published USING (survey_year, "group") WINDOW g AS (PARTITION BY "group" ORDER BY survey_year))
+SELECT survey_year, "group", published.group_order, cx AS centre_x, cy AS centre_y, spread, py AS previous_year,
+       sqrt((cx - px) ** 2 + (cy - pyy) ** 2) AS shift
+FROM published LEFT JOIN moved USING (survey_year, "group")"""
+ABUNDANCE_AT_LENGTH_SQL = _with(*_LEN, "grp", "assign", "totals", "means", "coverage") + f"""
+SELECT s.survey_year, s.aphia, s.lgr, min(s.lengthgroup) AS lengthgroup,
+       coalesce(sum(c.coverage * {_dens('lengthdistribution')} / m.n_tows), 0) / 1000000 AS abundance,
+       coalesce(sum(c.coverage * {_dens('lengthdistribution_keff')} / m.n_tows), 0) / 1000000 AS abundance_keff
+FROM summary s LEFT JOIN coverage c USING (survey_year, stratum)
+LEFT JOIN (SELECT DISTINCT survey_year, stratum, n_tows FROM means) m USING (survey_year, stratum)
+WHERE aphia IN {_KEFF_IN} AND lgr IS NOT NULL GROUP BY ALL"""
+FISH_CONDITION_SQL = _with(*_LEN) + """, weighed AS (
+  SELECT c.survey_year, d.aphia, c.length, c.individualweight AS w
+  FROM cur_ind c
+  JOIN id_map i ON (i.survey_year, i.startyear, i.platform, i.missionnumber, i.serialnumber, i.original_catchsampleid)
+                 = (c.survey_year, c.startyear, c.platform, c.missionnumber, c.serialnumber, c.catchsampleid)
+  JOIN dens d ON (d.survey_year, d.startyear, d.platform, d.missionnumber, d.serialnumber, d.catchsampleid)
+               = (i.survey_year, i.startyear, i.platform, i.missionnumber, i.serialnumber, i.surviving)
+  WHERE d.aphia IS NOT NULL AND c.length > 0 AND c.individualweight > 0),
+line AS (
+  SELECT aphia, CASE WHEN min(length) < max(length) THEN regr_slope(log10(w), log10(length)) END AS slope,
+         CASE WHEN min(length) < max(length) THEN regr_intercept(log10(w), log10(length)) END AS intercept
+  FROM weighed GROUP BY ALL)
+SELECT survey_year, aphia, count(*) AS n_fish, slope, intercept, avg(w / 10 ** (intercept + slope * log10(length))) AS condition
+FROM weighed JOIN line USING (aphia) GROUP BY ALL"""
+
 _cte("file_pairs", f"""
     SELECT * FROM (SELECT {_MK}, lag(source_file) OVER (PARTITION BY {_MK} ORDER BY source_file) AS old_file,
                           source_file AS new_file

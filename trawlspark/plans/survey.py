@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trawlspark.defaults import KEFF_SPECIES, MISSION_KEY, TOW_KEY
 from trawlspark.functions.columns import decade_class
 from trawlspark.operators import catches as C
+from trawlspark.operators import distribution as D
 from trawlspark.operators import groups as G
 from trawlspark.operators import indices as I
 from trawlspark.operators import lengths as L
@@ -285,6 +286,14 @@ class Survey:
     def precision(self) -> DataFrame:
         return I.index_precision(self.indices, self.tow_group_totals, self.coverage)
 
+    @cached_property
+    def tow_influence(self) -> DataFrame:
+        return I.tow_influence(self.indices, self.tow_group_totals, self.coverage)
+
+    @cached_property
+    def distribution_shift(self) -> DataFrame:
+        return D.distribution_shift(self.indices, self.tow_group_totals, self.tows, self.coverage)
+
     @cached_property
     def indices_with_empty_tows(self) -> DataFrame:
         """Indices in which every valid tow counts in its stratum mean."""
@@ -335,6 +344,14 @@ class Survey:
     def length_class_order(self) -> DataFrame:
         return L.length_class_order(self.length_summary)
 
+    @cached_property
+    def abundance_at_length(self) -> DataFrame:
+        return L.abundance_at_length(self.length_summary, self.stratum_means, self.coverage)
+
+    @cached_property
+    def fish_condition(self) -> DataFrame:
+        return L.fish_condition(self.individual, self.catch_parts)
+
     # -- positions ---------------------------------------------------------------------
     def projected(self, df: DataFrame) -> DataFrame:
         """Add projected ``x``/``y`` of ``lat``/``lon`` to any frame."""
