@@ -22,7 +22,8 @@ JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
 # Jobs whose plans may evaluate Python: catalogue answers are XML documents,
 # and variograms, fits and kriging work on per-group numeric arrays.
 PYTHON_JOBS = {"catalog_snapshots", "latest_snapshot", "snapshot_download_plan",
-               "empirical_variogram", "fitted_variograms", "kriged_density_grid"}
+               "empirical_variogram", "fitted_variograms", "kriged_density_grid",
+               "kriging_cross_validation"}
 PAIRING = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
           "FlatMapCoGroupsInPandas", "MapInPandas")

@@ -35,6 +35,8 @@ from trawlspark.sources.writers import (counts_by_year, empty_years, read_table,
 LEVEL_DROP = ["missiontype", "source_file", "row_order"]
 INDEX_COLUMNS = ["survey_year", "group", "group_order", "abundance", "biomass", "biomass_keff"]
 LEVELS = ["mission", "fishstation", "catchsample", "individual"]
+# Reports written at the same time.
+WRITERS = 4
 # The wide tow tables: which array of a tow row becomes columns, and with which measure.
 WIDE_TABLES = {"density_by_species": ("species", "density"), "biomass_by_species": ("species", "biomass"),
                "density_by_group": ("groups", "density"), "biomass_by_group": ("groups", "biomass")}
@@ -68,6 +70,12 @@ def _reports(s: Survey) -> dict[str, DataFrame]:
     }
 
 
+def _write_reports(reports: dict[str, DataFrame], out: str, years: list[int] | None) -> None:
+    """Write every report, several at a time: most are small jobs that leave executors idle."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda report: replace_years(report[1], os.path.join(out, report[0]), years), reports.items()))
+
+
 def write_wide_tows(s: Survey, out: str, years: list[int] | None = None, skipped: DataFrame | None = None) -> None:
     """Write densities and biomasses by species and by group, each with a column per species or group.
 
@@ -87,7 +95,7 @@ def write_wide_tows(s: Survey, out: str, years: list[int] | None = None, skipped
         wide = W.value_columns(rows.where(F.col("survey_year") == year["survey_year"]), array, year[array], measure)
         wide.drop("survey_year").write.mode("overwrite").parquet(f"{out}/{table}/survey_year={year['survey_year']}")
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(WRITERS) as pool:
         list(pool.map(write, [(table, year) for table in WIDE_TABLES.items() for year in names]))
     for table in WIDE_TABLES:
         old = written_years(s.spark, f"{out}/{table}") - {year["survey_year"] for year in names}
@@ -118,8 +126,7 @@ def process_year(spark: SparkSession, store: str, year: int, out: str) -> DataFr
     """
     s = Survey(SurveyTables.from_folder(spark, store), year=year)
     _check_year(s)
-    for name, df in _reports(s).items():
-        replace_years(df, os.path.join(out, name), [year])
+    _write_reports(_reports(s), out, [year])
     write_wide_tows(s, out, [year])
     return spark.read.parquet(os.path.join(out, "survey_indices")) \
         .where(F.col("survey_year") == year).select(*INDEX_COLUMNS)
@@ -138,8 +145,7 @@ def _all_years(s: Survey, out: str, asked: list[int] | None = None) -> None:
     bad = checked_broadcast(bad.select("survey_year").distinct())
     reports = {name: df.join(bad, "survey_year", "left_anti") for name, df in _reports(s).items()}
     reports |= {"unresolved_names": s.unresolved, "merge_reconciliation": s.reconciliation}
-    for name, df in reports.items():
-        replace_years(df, os.path.join(out, name), asked)
+    _write_reports(reports, out, asked)
     write_wide_tows(s, out, asked, bad)
 
 
