@@ -6,8 +6,9 @@ these frozen statistics would need: each byte costs minus the logarithm of its
 share after the longest known context, and each step to a shorter context costs
 the escape probability.  The language with the shortest code wins.
 
-The trees of all languages are merged into one automaton whose states are
-contexts, so one walk over a text adds up all its code lengths.
+Each language chooses its contexts by its own counts, so a language with few
+texts keeps them however many others there are.  A tree becomes an automaton
+whose states are contexts; a text walks through all automata side by side.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ from trawlspark.llm.words import text_groups
 ORDER = 3
 #: Documents per language, about, that the statistics are taken from.
 SAMPLE_DOCUMENTS = 2000
-#: Contexts in the model: the most frequent ones, each seen several times.
-MOST_CONTEXTS, LEAST_SEEN = 20_000, 4
+#: Contexts of each language: its most frequent ones, each seen several times.  With 100
+#: different bytes, a language takes 4 MB; with all 256, 10 MB.
+MOST_CONTEXTS, LEAST_SEEN = 5000, 4
 #: Texts are cut into stretches of so many bytes, which are walked side by side.
-STRETCH = 256
+STRETCH, STRETCHES_AT_ONCE = 256, 4096
 UNKNOWN = "und"
 
 
@@ -49,87 +51,116 @@ def gram_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return code[inside[:n]]
 
 
+def chosen_contexts(grams: np.ndarray, count: np.ndarray, most: int = MOST_CONTEXTS) -> dict[tuple, int]:
+    """Numbers of the most frequent contexts, the shorter ones first; the empty one is 0.
+
+    A context is kept only with its first and with its last bytes, so that
+    the walk can enter and leave it one byte at a time.
+    """
+    frequent = []
+    for length in range(1, ORDER + 1):
+        keys, inverse = np.unique(grams[:, ORDER - length:ORDER], axis=0, return_inverse=True)
+        total = np.bincount(inverse.ravel(), count, len(keys))
+        frequent += [(-n, length, tuple(k)) for n, k in zip(total.tolist(), keys.tolist()) if n >= LEAST_SEEN]
+    kept = {()}
+    for _, _, key in sorted(frequent):
+        if len(kept) <= most and key[1:] in kept and key[:-1] in kept:
+            kept.add(key)
+    return {key: k for k, key in enumerate(sorted(kept, key=lambda key: (len(key), key)))}
+
+
+def context_tree(code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One language's automaton from its counts of byte runs: symbol of each byte, next states, and bits.
+
+    Bytes never seen share the symbol after the last; one more stands for no
+    byte at all, costs nothing and leads back to the empty context.
+    """
+    grams = np.stack([(code >> (8 * k)) & 255 for k in range(ORDER, -1, -1)], 1)
+    seen = np.unique(grams)
+    symbol = np.full(257, len(seen), np.int64)
+    symbol[seen], symbol[256] = np.arange(len(seen)), len(seen) + 1
+    grams = symbol[grams]
+    states = chosen_contexts(grams, count)
+
+    counts = np.zeros((len(states), len(seen) + 2))
+    for length in range(ORDER + 1):
+        keys, inverse = np.unique(grams[:, ORDER - length:ORDER], axis=0, return_inverse=True)
+        context = np.array([states.get(tuple(k), -1) for k in keys.tolist()])[inverse.ravel()]
+        known = context >= 0
+        np.add.at(counts, (context[known], grams[known, ORDER]), count[known])
+    longer: dict[tuple, list[int]] = {}
+    for key, state in states.items():
+        if key:
+            longer.setdefault(key[:-1], []).append(state)
+    last = np.array([key[-1] if key else 0 for key in states])
+
+    follow, cost = np.zeros(counts.shape, np.int32), np.zeros(counts.shape, np.float32)
+    for key, state in states.items():
+        own, distinct = counts[state].sum(), np.count_nonzero(counts[state])
+        shorter = cost[states[key[1:]]] if key else 8.0
+        cost[state] = shorter if own == 0 else np.where(
+            counts[state] > 0, -np.log2(np.maximum(counts[state], 1) / (own + distinct)),
+            shorter - np.log2(distinct / (own + distinct)))
+        if key:
+            follow[state] = follow[states[key[1:]]]
+        follow[state, last[longer.get(key, [])]] = longer.get(key, [])
+    follow[:, -2:] = 0
+    cost[:, -1] = 0
+    return symbol, follow, cost
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The merged context trees.
+    """The context trees of all languages, one after another.
 
-    ``symbol`` numbers the bytes that were seen; all others share the next number,
-    and the last one stands for no byte at all.  ``follow`` and ``cost`` are
-    indexed by state and symbol; ``cost`` holds bits for each language.
+    ``symbol`` numbers the bytes for each language, with row 256 for no byte.
+    ``follow`` and ``cost`` are indexed by the place where a state's row
+    begins plus the symbol; ``follow`` holds such places, ``start`` those of
+    the empty contexts.
     """
 
     languages: tuple[str, ...]
-    symbols: int
     symbol: np.ndarray
+    start: np.ndarray
     follow: np.ndarray
     cost: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], language: np.ndarray, code: np.ndarray, count: np.ndarray) -> LanguageModel:
         """From counts of byte runs per language."""
-        grams = np.stack([(code >> (8 * k)) & 255 for k in range(ORDER, -1, -1)], 1)
-        seen = np.unique(grams)
-        symbol = np.full(256, len(seen), np.int64)
-        symbol[seen] = np.arange(len(seen))
-        grams, size = symbol[grams], len(seen) + 2
-
-        # Contexts by length, the oldest byte first; number 0 is the empty context.
-        states, context = {(): 0}, np.zeros((len(code), ORDER + 1), np.int64)
-        frequent = []
-        for length in range(1, ORDER + 1):
-            keys, inverse = np.unique(grams[:, ORDER - length:ORDER], axis=0, return_inverse=True)
-            total = np.bincount(inverse, count, len(keys))
-            frequent += [(-n, tuple(k)) for n, k in zip(total.tolist(), keys.tolist()) if n >= LEAST_SEEN]
-        for _, key in sorted(frequent)[:MOST_CONTEXTS]:
-            if key[1:] in states:
-                states[key] = len(states)
-        for length in range(1, ORDER + 1):
-            keys, inverse = np.unique(grams[:, ORDER - length:ORDER], axis=0, return_inverse=True)
-            context[:, length] = np.array([states.get(tuple(k), -1) for k in keys.tolist()])[inverse]
-
-        follow = np.zeros((len(states), size), np.int32)
-        cost = np.zeros((len(states), size, len(languages)), np.float32)
-        cost[0] = 8.0
-        by_length = sorted(states.items(), key=lambda item: len(item[0]))
-        counts = np.zeros((len(states), size, len(languages)), np.float32)
-        for length in range(ORDER + 1):
-            known = context[:, length] >= 0
-            np.add.at(counts, (context[known, length], grams[known, ORDER], language[known]), count[known])
-        for key, state in by_length:
-            shorter = states[key[1:]] if key else 0
-            own, distinct = counts[state].sum(0), (counts[state] > 0).sum(0)
-            whole = np.maximum(own + distinct, 1)
-            escape = np.where(own > 0, -np.log2(np.maximum(distinct, 1) / whole), 0)
-            cost[state] = np.where(counts[state] > 0, -np.log2(np.maximum(counts[state], 1) / whole),
-                                   escape + cost[shorter])
-            if key:
-                follow[state] = follow[shorter]
-            for last in range(len(seen)):
-                longer = states.get((*key, last)) if len(key) < ORDER else None
-                if longer is not None:
-                    follow[state, last] = longer
-        follow[:, len(seen):] = 0
-        cost[:, -1] = 0
-        return cls(tuple(languages), size, symbol, follow.ravel(), cost.reshape(-1, len(languages)).astype(np.float16))
+        symbols, starts, follows, costs, place = [], [], [], [], 0
+        for k in range(len(languages)):
+            symbol, follow, cost = context_tree(code[language == k], count[language == k])
+            symbols.append(symbol)
+            starts.append(place)
+            follows.append((follow * np.int64(follow.shape[1]) + place).astype(np.int32).ravel())
+            costs.append(cost.ravel())
+            place += cost.size
+        return cls(tuple(languages), np.stack(symbols, 1), np.array(starts), np.concatenate(follows),
+                   np.concatenate(costs))
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each text needs in each language."""
-        none = self.symbols - 1
         stretches = (np.diff(offsets) + STRETCH - 1) // STRETCH
         text = np.repeat(np.arange(len(offsets) - 1), stretches)
         number = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         begin, end = offsets[text] + number * STRETCH, offsets[text + 1]
-        symbols = self.symbol[data]
-        state, bits = np.zeros(len(text), np.int64), np.zeros((len(text), len(self.languages)), np.float32)
-        for step in range(-ORDER, STRETCH):
-            at = begin + step
-            real = (at >= offsets[text]) & (at < end)
-            entry = state * self.symbols + np.where(real, symbols[np.clip(at, 0, len(data) - 1)], none)
-            if step >= 0:
-                bits += self.cost[entry]
-            state = self.follow[entry]
         out = np.zeros((len(offsets) - 1, len(self.languages)))
-        np.add.at(out, text, bits)
+        steps = np.arange(-ORDER, STRETCH)
+        for low in range(0, len(text), STRETCHES_AT_ONCE):
+            part = slice(low, low + STRETCHES_AT_ONCE)
+            at = begin[part] + steps[:, None]
+            real = (at >= offsets[text[part]]) & (at < end[part])
+            byte = np.where(real, data[np.clip(at, 0, len(data) - 1)], np.int16(256))
+            for k in range(len(self.languages)):
+                symbol = self.symbol[:, k][byte]
+                state, bits = np.full(at.shape[1], self.start[k]), np.zeros(at.shape[1])
+                for step, now in enumerate(symbol):
+                    entry = state + now
+                    if step >= ORDER:
+                        bits += self.cost[entry]
+                    state = self.follow[entry]
+                out[:, k] += np.bincount(text[part], bits, len(out))
         return out
 
 
@@ -137,8 +168,8 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
                          sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
     """Context statistics from about ``sample_documents`` whole texts of each language.
 
-    Texts enter the sample by their hash.  Null texts and languages teach
-    nothing; without any others there is no model.
+    Texts enter the sample by their hash, all copies of a text together.  Null
+    texts and languages teach nothing; without any others there is no model.
     """
     known = docs.select(docs[lang_col].cast("string").alias("lang"), docs[text_col].cast("string").alias("text")).where(
         "lang is not null and text is not null")
@@ -170,7 +201,8 @@ def languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_i
 
     ``score`` is the language's share of the probability that all languages
     give the text.  A null text, or one without a letter, is ``und`` with score
-    0, as is every text without a model.
+    0, as is every text without a model.  Repeated rows get a row each, and an
+    empty table gives none.
     """
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
