@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from trawlspark.sources import cruise_xml
 from trawlspark.sources.cruise_xml import cruise_levels, level_records, read_cruise_files
 
 # Made-up cruise files: the second mission of the first file comes first in
@@ -89,3 +90,42 @@ def test_stored_files_keep_every_record(spark, store):
         assert df.count() == len(re.findall(f"<{name}[ >]", text))
         assert df.select("source_file", "row_order").distinct().count() == df.count()
     assert level_records(levels).where("survey_year is null or platform is null").count() == 0
+
+
+def test_one_file_is_read_and_numbered_in_parts(spark, store, tmp_path, monkeypatch):
+    files = spark.read.parquet(f"{store}/cruise_files.parquet")
+    for r in files.collect():
+        path = tmp_path / r.source_file
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(r.xml, encoding="utf-8")
+    whole = level_records(cruise_levels(files))
+    monkeypatch.setattr(cruise_xml, "BLOCK_RECORDS", 7)
+    blocks = level_records(cruise_levels(files))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        parts = level_records(read_cruise_files(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted(map(str, whole.collect()))
+    assert len(want) > 1000
+    assert sorted(map(str, blocks.collect())) == want
+    assert sorted(map(str, parts.collect())) == want
+
+
+def test_odd_records(spark):
+    # Made-up texts: records without fields, a sign in an attribute, an unknown element between records, no text at all.
+    text = ('<missions xmlns="x"><mission startyear="2020" platform="a&gt;b/>" missionnumber="1"/>'
+            '<mission startyear="2021" platform="c" missionnumber="2"><fishstation serialnumber="1"/><fishstation>'
+            '<catchsample catchsampleid="3"><individual specimenid="1"/><prey><length>9</length></prey>'
+            '<individual specimenid="2" ><age><length>8</length></age><length> 0.5</length></individual></catchsample>'
+            '</fishstation></mission></missions>')
+    files = spark.createDataFrame([("2021/a.xml", text), ("2021/b.xml", None), ("2021/c.xml", "")],
+                                  "source_file string, xml string")
+    levels = cruise_levels(files)
+    assert sorted((r.row_order, r.startyear, r.platform) for r in levels["mission"].collect()) == [
+        (0, 2020, "a>b/>"), (1, 2021, "c")]
+    assert sorted((r.row_order, r.missionnumber, r.serialnumber) for r in levels["fishstation"].collect()) == [
+        (0, 2, 1), (1, 2, None)]
+    assert sorted((r.row_order, r.serialnumber, r.catchsampleid, r.specimenid, r.length)
+                  for r in levels["individual"].collect()) == [(0, None, 3, 1, None), (1, None, 3, 2, 0.5)]
+    assert all(df.count() == 0 for df in cruise_levels(files.where("false")).values())

@@ -1,18 +1,18 @@
 """Reading cruise files: nested survey XML into the four flat survey levels.
 
 A cruise file holds ``missions/mission/fishstation/catchsample/individual``;
-each level's key fields are attributes and the other fields child elements.
-Files come from a folder, where their paths end in
-``YEAR/input/biotic/<file>.xml``, or as a table of paths and texts.  Each is
-parsed once with an explicit schema; the levels are split with ``posexplode``
-so every child carries its parents' keys, the file name and its position.
+each level's key fields are attributes, and its other fields are child elements
+that stand before the records below it.  Files come from a folder, where their
+paths end in ``YEAR/input/biotic/<file>.xml``, or as a table of paths and texts.
+
+A text is cut where a record of any level begins, so each piece is one record
+without those below it, and is parsed on its own.  Neighbouring pieces form
+blocks.  A file's blocks are read, parsed and numbered in different tasks; only
+each block's record counts and last parents are put in order for the whole
+file.  One large file, or one large haul, thus never fills a single task.
 
 ``row_order`` numbers a level's records within their file from 0, in the order
-in which they stand there.  A file is one parsed record, so ranking its
-missions, tows and catches stays within that record's size; specimens, the
-largest level, are numbered without ranking them: a specimen's number is the
-count of specimens in earlier catches of its file plus its position within its
-catch.
+in which they stand there.  Comments must not hold whole records.
 """
 
 from __future__ import annotations
@@ -55,49 +55,40 @@ INDIVIDUAL_FIELDS = [("specimenid", _I, True)] + [
         ("individualproducttype", _S), ("individualweight", _D), ("individualvolume", _D),
         ("lengthresolution", _S), ("length", _D)]]
 
-ATTRIBUTE_PREFIX = "_"
-
-
-def _struct(fields, children=None) -> T.StructType:
-    out = [T.StructField((ATTRIBUTE_PREFIX if attr else "") + n, t) for n, t, attr in fields]
-    for name, child in (children or []):
-        out.append(T.StructField(name, T.ArrayType(child)))
-    return T.StructType(out)
+LEVELS = {"mission": MISSION_FIELDS, "fishstation": FISHSTATION_FIELDS, "catchsample": CATCHSAMPLE_FIELDS,
+          "individual": INDIVIDUAL_FIELDS}
+#: Key fields that the records below a level carry.
+PARENT_KEYS = {"mission": ["startyear", "platform", "missionnumber", "missiontype"], "fishstation": ["serialnumber"],
+               "catchsample": ["catchsampleid"]}
 
-
-def mission_schema() -> T.StructType:
-    """Schema of one ``mission`` element with its nested children."""
-    ind = _struct(INDIVIDUAL_FIELDS)
-    cs = _struct(CATCHSAMPLE_FIELDS, [("individual", ind)])
-    fs = _struct(FISHSTATION_FIELDS, [("catchsample", cs)])
-    return _struct(MISSION_FIELDS, [("fishstation", fs)])
-
-
-def _fields(prefix: str, fields) -> list:
-    return [F.col(f"{prefix}.{(ATTRIBUTE_PREFIX if attr else '')}{n}").alias(n) for n, _, attr in fields]
+ATTRIBUTE_PREFIX = "_"
+#: Stored texts are numbered in blocks of so many records.
+BLOCK_RECORDS = 20_000
+_RECORD = f"<({'|'.join(LEVELS)})(?=[\\s/>])"
+_RECORD_END = f"</(?:{'|'.join(LEVELS)})\\s*>"
 
 
-def _running_order(df: DataFrame, *order_cols: str) -> DataFrame:
-    w = Window.partitionBy("source_file").orderBy(*order_cols)
-    return df.withColumn("row_order", (F.row_number().over(w) - 1).cast("long"))
+def level_schema(level: str) -> T.StructType:
+    """Schema of one record without those below it."""
+    return T.StructType([T.StructField((ATTRIBUTE_PREFIX if attr else "") + n, t) for n, t, attr in LEVELS[level]])
 
 
-def _specimens_before(catches: DataFrame, *order_cols: str) -> DataFrame:
-    """Add ``_off``: the number of specimens in the file's earlier catches."""
-    n = F.when(F.col("c.individual").isNull(), F.lit(0)).otherwise(F.size("c.individual"))
-    w = Window.partitionBy("source_file").orderBy(*order_cols) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return catches.withColumn("_n", n.cast("long")) \
-        .withColumn("_off", F.sum("_n").over(w) - F.col("_n")).drop("_n")
+def _fields(level: str) -> list:
+    return [F.col(f"{level}.{(ATTRIBUTE_PREFIX if attr else '')}{n}").alias(n) for n, _, attr in LEVELS[level]]
 
 
 def read_cruise_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four survey levels of every cruise file under ``root``."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.xml").withColumn(
-        "_path", F.col("_metadata.file_path"))
-    return cruise_levels(files.select(
+    """The four survey levels of every cruise file under ``root``.
+
+    Large files are read in several tasks, each from one fish's end to another's.
+    """
+    shared_dir(spark)
+    texts = spark.read.text(root, lineSep="</individual>", recursiveFileLookup=True, pathGlobFilter="*.xml").select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    return _levels(texts.select(
         F.regexp_extract(F.expr("try_url_decode(_path)"), r"(\d{4}/input/biotic/[^/]+\.xml)$", 1).alias("source_file"),
-        F.col("value").alias("xml")))
+        "block", "place", F.posexplode(F.split("value", f"(?={_RECORD})")).alias("part", "text")))
 
 
 def cruise_levels(files: DataFrame) -> dict[str, DataFrame]:
@@ -107,33 +98,61 @@ def cruise_levels(files: DataFrame) -> dict[str, DataFrame]:
     ignored.
     """
     shared_dir(files.sparkSession)
-    schema = T.StructType([T.StructField("mission", T.ArrayType(mission_schema()))])
+    pieces = files.select("source_file", F.posexplode(F.split("xml", f"(?={_RECORD})")).alias("part", "text"))
+    return _levels(pieces.select("source_file", F.floor(F.col("part") / BLOCK_RECORDS).alias("block"),
+                                 F.lit(0).alias("place"), "part", "text"))
+
+
+def _parsed(pieces: DataFrame) -> DataFrame:
+    """One row per record, with its fields in the column named after its level."""
     options = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
-    parsed = files.select("source_file", F.from_xml("xml", schema, options).alias("file")).checkpoint()
-    raw = parsed.select("source_file", F.substring("source_file", 1, 4).cast("int").alias("survey_year"),
-                        F.posexplode("file.mission").alias("_mp", "m"))
-    mkey = ["startyear", "platform", "missionnumber"]
-    top = _fields("m", MISSION_FIELDS)
-    mission = _running_order(raw.select(*top, "survey_year", "source_file", "_mp"), "_mp").drop("_mp")
-    fs = raw.select(*top[:4], "survey_year", "source_file", "_mp", F.posexplode("m.fishstation").alias("_fp", "f"))
-    cs = fs.select(*mkey, "missiontype", "survey_year", "source_file", "_mp", "_fp",
-                   F.col(f"f.{ATTRIBUTE_PREFIX}serialnumber").alias("serialnumber"),
-                   F.posexplode("f.catchsample").alias("_cp", "c"))
-    ind = _specimens_before(cs, "_mp", "_fp", "_cp").select(
-        *mkey, "missiontype", "survey_year", "source_file", "serialnumber", "_off",
-        F.col(f"c.{ATTRIBUTE_PREFIX}catchsampleid").alias("catchsampleid"),
-        F.posexplode("c.individual").alias("_ip", "i"))
-    fishstation = _running_order(
-        fs.select(*mkey, *_fields("f", FISHSTATION_FIELDS), "survey_year", "missiontype",
-                  "source_file", "_mp", "_fp"), "_mp", "_fp").drop("_mp", "_fp")
-    catchsample = _running_order(
-        cs.select(*mkey, "serialnumber", *_fields("c", CATCHSAMPLE_FIELDS), "survey_year",
-                  "missiontype", "source_file", "_mp", "_fp", "_cp"), "_mp", "_fp", "_cp").drop("_mp", "_fp", "_cp")
-    individual = ind.select(
-        *mkey, "serialnumber", "catchsampleid", *_fields("i", INDIVIDUAL_FIELDS), "survey_year",
-        "missiontype", "source_file", (F.col("_off") + F.col("_ip")).cast("long").alias("row_order"))
-    return {"mission": mission, "fishstation": fishstation, "catchsample": catchsample,
-            "individual": individual}
+    own = F.regexp_replace(F.split("text", _RECORD_END, 2)[0], r"""^(<(?:[^>"']|"[^"]*"|'[^']*')*?)/>""", "$1>")
+    records = (pieces.repartition("source_file", "block")
+               .withColumn("level", F.regexp_extract("text", f"^{_RECORD}", 1)).where("level != ''")
+               .withColumn("text", F.concat(own, F.lit("</"), "level", F.lit(">"))))
+    return records.select("source_file", "block", "place", "part", "level", *(
+        F.when(F.col("level") == level, F.from_xml("text", level_schema(level), options)).alias(level)
+        for level in LEVELS))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``row_order`` and the keys of the records above.
+
+    Records are counted within their block; what earlier blocks of the file
+    hold is summed up in one row per block.
+    """
+    keys = {level: F.when(F.col("level") == level, F.struct(*(
+        F.col(f"{level}.{ATTRIBUTE_PREFIX}{name}").alias(name) for name in names))) for level, names in PARENT_KEYS.items()}
+    order = F.struct("place", "part")
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = records.groupBy("source_file", "block").agg(
+        *(F.count_if(F.col("level") == level).alias(f"n_{level}") for level in LEVELS),
+        *(F.max_by(key, F.when(key.isNotNull(), order)).alias(f"last_{level}") for level, key in keys.items()))
+    blocks = blocks.select(
+        "source_file", "block",
+        F.create_map(*(c for level in LEVELS for c in (
+            F.lit(level), F.coalesce(F.sum(f"n_{level}").over(earlier), F.lit(0))))).alias("before"),
+        *(F.last(f"last_{level}", ignorenulls=True).over(earlier).alias(f"last_{level}") for level in keys))
+    so_far = Window.partitionBy("source_file", "block").orderBy("place", "part").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    same_level = Window.partitionBy("source_file", "block", "level").orderBy("place", "part")
+    found = records.select("*", *(F.last(key, ignorenulls=True).over(so_far).alias(f"in_{level}")
+                                  for level, key in keys.items()))
+    found = found.withColumn("number", F.row_number().over(same_level)).join(blocks, ["source_file", "block"])
+    return found.select(
+        "source_file", F.substring("source_file", 1, 4).cast("int").alias("survey_year"), "level", *LEVELS,
+        (F.col("before")[F.col("level")] + F.col("number") - 1).alias("row_order"),
+        *(F.coalesce(f"in_{level}", f"last_{level}").alias(f"in_{level}") for level in keys))
+
+
+def _levels(pieces: DataFrame) -> dict[str, DataFrame]:
+    records = _numbered(_parsed(pieces).checkpoint()).checkpoint()
+    mission = [f"in_mission.{name}" for name in PARENT_KEYS["mission"][:3]]
+    above = {"mission": [], "fishstation": mission, "catchsample": [*mission, "in_fishstation.serialnumber"],
+             "individual": [*mission, "in_fishstation.serialnumber", "in_catchsample.catchsampleid"]}
+    return {level: records.where(F.col("level") == level).select(
+        *above[level], *_fields(level), "survey_year", *(["in_mission.missiontype"] if above[level] else []),
+        "source_file", "row_order") for level in LEVELS}
 
 
 def level_records(levels: dict[str, DataFrame]) -> DataFrame:
