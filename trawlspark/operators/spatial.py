@@ -1,11 +1,13 @@
 """Strata polygons, projection metadata, point-in-polygon and grids.
 
-Stratum assignment is an equi-join on a coarse cell index: each polygon is
-listed under the cells its bounding box touches, each point looks up its one
-cell, and the few candidate polygons of that cell are tested in the same row
-with array functions (even-odd ray casting plus an on-edge test).  No point
-is ever paired with every polygon, and the per-point work does not depend on
-how many polygons the layer has elsewhere.
+Stratum assignment is an equi-join on a coarse cell index.  A cell lists the
+polygons that reach into it, each with only those edges that pass through the
+cell and a summary of the edges to its right, which a ray cast in that
+direction crosses wherever in the cell it begins.  Each point looks up its one
+cell and is tested in the same row (even-odd ray casting plus an on-edge
+test).  No point is ever paired with every polygon, the work per point does not
+depend on how detailed the layer is elsewhere, and the index grows with the
+length of the borders.
 """
 
 from __future__ import annotations
@@ -43,13 +45,14 @@ def strata_polygons(vertices: DataFrame) -> DataFrame:
                        "min_x", "max_x", "min_y", "max_y")
 
 
-def _ring_edges(ring: Column) -> Column:
-    """Edges ``(x1, y1, x2, y2)`` of a closed ring of points."""
-    return F.transform(
-        F.sequence(F.lit(1), F.size(ring) - 1),
-        lambda i: F.named_struct(
-            F.lit("x1"), ring[i - 1]["x"], F.lit("y1"), ring[i - 1]["y"],
-            F.lit("x2"), ring[i]["x"], F.lit("y2"), ring[i]["y"]))
+def ring_edges(polygons: DataFrame) -> DataFrame:
+    """One row per edge ``(x1, y1, x2, y2)`` of the closed rings; ``x0`` is where the edge before it begins."""
+    pts, last = F.col("pts"), F.size("pts") - 1
+    rings = polygons.select("polygon_order", "stratum", F.posexplode("rings").alias("ring", "pts")).where(last > 0)
+    edges = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(
+        pts[F.when(i == 1, last - 1).otherwise(i - 2)]["x"].alias("x0"),
+        pts[i - 1]["x"].alias("x1"), pts[i - 1]["y"].alias("y1"), pts[i]["x"].alias("x2"), pts[i]["y"].alias("y2")))
+    return rings.select("polygon_order", "stratum", "ring", F.inline(edges))
 
 
 def _on_edge(e: Column, px: Column, py: Column) -> Column:
@@ -65,22 +68,20 @@ def _crosses(e: Column, px: Column, py: Column) -> Column:
     return straddles & (px < x_at)
 
 
-def _ring_inside(edges: Column, px: Column, py: Column) -> Column:
-    crossings = F.aggregate(edges, F.lit(0),
-                            lambda acc, e: acc + F.when(_crosses(e, px, py), 1).otherwise(0))
+def _ring_inside(ring: Column, px: Column, py: Column) -> Column:
+    crossings = (ring["right"] + F.size(F.filter(ring["turns"], lambda y: y > py))
+                 + F.size(F.filter(ring["edges"], lambda e: _crosses(e, px, py))))
     return (crossings % 2) == 1
 
 
-def _ring_touches(edges: Column, px: Column, py: Column) -> Column:
-    return F.exists(edges, lambda e: _on_edge(e, px, py))
+def _ring_touches(ring: Column, px: Column, py: Column) -> Column:
+    return F.exists(ring["edges"], lambda e: _on_edge(e, px, py))
 
 
-def polygon_covers(edge_rings: Column, px: Column, py: Column) -> Column:
-    """True when the point is inside or on the outer ring and not strictly inside a hole."""
-    outer = edge_rings[0]
-    holes = F.slice(edge_rings, 2, F.size(edge_rings))
-    in_outer = _ring_touches(outer, px, py) | _ring_inside(outer, px, py)
-    in_hole = F.exists(holes, lambda h: _ring_inside(h, px, py) & ~_ring_touches(h, px, py))
+def polygon_covers(rings: Column, px: Column, py: Column) -> Column:
+    """True when the point is inside or on the outer ring (number 0) and not strictly inside a hole."""
+    in_outer = F.exists(rings, lambda r: (r["ring"] == 0) & (_ring_touches(r, px, py) | _ring_inside(r, px, py)))
+    in_hole = F.exists(rings, lambda r: (r["ring"] > 0) & _ring_inside(r, px, py) & ~_ring_touches(r, px, py))
     return in_outer & ~in_hole
 
 
@@ -91,26 +92,47 @@ def _grid_frame(polygons: DataFrame) -> DataFrame:
 
 
 def polygon_cells(polygons: DataFrame, grid: tuple[float, float, float]) -> DataFrame:
-    """Candidate polygons per lookup cell, ordered by ``polygon_order``."""
-    x0, y0, size = grid
-
-    def cx(v):
-        return F.floor((v - F.lit(x0)) / F.lit(size)).cast("int")
+    """Polygons that reach into each lookup cell, ordered by ``polygon_order``.
 
-    def cy(v):
-        return F.floor((v - F.lit(y0)) / F.lit(size)).cast("int")
+    A ring has ``edges`` whose bounding box meets the cell.  Of the edges
+    further right, a ray from height ``y`` crosses ``right`` plus as many as
+    there are ``turns`` above ``y``, give or take an even number: corners between
+    two such edges cancel out, so few are left.
+    """
+    x0, y0, size = grid
 
-    with_edges = polygons.select(
-        "polygon_order", "stratum",
-        F.transform("rings", _ring_edges).alias("edge_rings"),
-        F.explode(F.sequence(cx(F.col("min_x")), cx(F.col("max_x")))).alias("cx"),
-        "min_y", "max_y")
-    with_edges = with_edges.select(
-        "polygon_order", "stratum", "edge_rings", "cx",
-        F.explode(F.sequence(cy(F.col("min_y")), cy(F.col("max_y")))).alias("cy"))
-    return (with_edges.groupBy("cx", "cy")
-            .agg(F.array_sort(F.collect_list(
-                F.struct("polygon_order", "stratum", "edge_rings"))).alias("candidates")))
+    def column(x):
+        return F.floor((x - F.lit(x0)) / F.lit(size)).cast("int")
+
+    def row(y):
+        return F.floor((y - F.lit(y0)) / F.lit(size)).cast("int")
+
+    def cells(first, last):
+        return F.explode(F.sequence(first, last)).alias("cx")
+
+    ring = ["polygon_order", "stratum", "ring"]
+    edges = ring_edges(polygons).select(
+        *ring, F.struct("x1", "y1", "x2", "y2").alias("edge"), column(F.least("x1", "x2")).alias("first"),
+        column(F.greatest("x1", "x2")).alias("last"), column(F.least("x0", "x1")).alias("first_before"),
+        row(F.least("y1", "y2")).alias("bottom"), row(F.greatest("y1", "y2")).alias("top"), row(F.col("y1")).alias("corner"))
+    in_rows = edges.withColumn("cy", F.explode(F.sequence("bottom", "top")))
+    passing = in_rows.select(*ring, "cy", cells(F.col("first"), F.col("last")), "edge")
+    leaving = F.collect_list(F.when(F.col("top") > F.col("cy"), F.col("first")))
+    reached = in_rows.groupBy(*ring, "cy").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), leaving.alias("leaving")).select(
+        *ring, "cy", cells(F.col("first"), F.col("last")), "leaving").select(
+        *ring, "cy", "cx", (F.size(F.filter("leaving", lambda c: c > F.col("cx"))) % 2).alias("right"))
+    turns = edges.where("first != first_before").select(
+        *ring, F.col("corner").alias("cy"),
+        cells(F.least("first", "first_before"), F.greatest("first", "first_before") - 1), F.col("edge.y1").alias("turn"))
+    rings = (reached.unionByName(passing, allowMissingColumns=True).unionByName(turns, allowMissingColumns=True)
+             .groupBy("cx", "cy", *ring)
+             .agg(F.max("right").alias("right"), F.collect_list("turn").alias("turns"), F.collect_list("edge").alias("edges"))
+             .where((F.col("right") > 0) | (F.size("turns") > 0) | (F.size("edges") > 0)))
+    inside = rings.groupBy("cx", "cy", "polygon_order", "stratum").agg(
+        F.collect_list(F.struct("ring", "right", "turns", "edges")).alias("rings"), F.min("ring").alias("outer"))
+    return inside.where("outer = 0").groupBy("cx", "cy").agg(
+        F.array_sort(F.collect_list(F.struct("polygon_order", "stratum", "rings"))).alias("candidates"))
 
 
 class StrataIndex:
@@ -142,7 +164,7 @@ class StrataIndex:
                                   F.col("candidates").alias("_cand"))
         joined = pts.join(cells, on=["_cx", "_cy"], how="left")
         px, py = F.col(x), F.col(y)
-        hits = F.filter("_cand", lambda c: polygon_covers(c["edge_rings"], px, py))
+        hits = F.filter("_cand", lambda c: polygon_covers(c["rings"], px, py))
         stratum = F.when(F.size(hits) > 0, hits[0]["stratum"])
         return joined.withColumn(out, stratum).drop("_cx", "_cy", "_cand")
 
