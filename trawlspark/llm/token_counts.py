@@ -1,9 +1,10 @@
 """Exact token counts of whole texts without shuffling their pieces.
 
-Counting looks a text's pieces up in two tiers: a compact hash table of the
-corpus's frequent pieces with their token counts, broadcast to all workers,
-then the worker's own cache, which encodes what it hasn't met.  The table only
-saves work; the counts are those of the tokenizer's library either way.
+Counting looks a text's pieces up in two tiers: a compact hash table of
+frequent pieces with their token counts, broadcast to all workers, then the
+worker's own cache, which encodes what it hasn't met.  The table is filled from
+a bounded sample of texts.  It only saves work; the counts are those of the
+tokenizer's library whichever pieces it holds.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from trawlspark.llm.tables import map_batches
 from trawlspark.llm.tokenizers_io import TokenizerFile, cut_pieces, encoder
 from trawlspark.llm.words import per_text, text_groups
 
-#: Pieces in the broadcast table, and those that each task reports to choose them from.
-TABLE_PIECES, TASK_PIECES = 32_768, 8_192
+#: Pieces in the broadcast table, those that each task reports to choose them from, and
+#: the texts, about, in which all tasks together look for them.
+TABLE_PIECES, TASK_PIECES, SAMPLE_TEXTS = 32_768, 8_192, 20_000
 SLOT_BITS = 18
 
 
@@ -51,12 +53,14 @@ class FrequentPieces:
         return self.counts[slot].astype(np.int64), (self.keys[slot] != hashes) | (self.counts[slot] == 0)
 
 
-def frequent_pieces(texts: DataFrame, file: TokenizerFile) -> FrequentPieces:
-    """The most frequent pieces of all texts with their token counts.
+def frequent_pieces(texts: DataFrame, file: TokenizerFile, sample_texts: int = SAMPLE_TEXTS) -> FrequentPieces:
+    """The most frequent pieces of about ``sample_texts`` texts with their token counts.
 
-    Each task counts the pieces it reads and reports its most frequent ones;
-    only these reports are shuffled and summed.
+    Each task counts the pieces of its share and reports the most frequent
+    ones, so what is summed up doesn't grow with the number of texts.
     """
+    texts = texts.sample(min(1.0, sample_texts / max(texts.count(), 1)), seed=1)
+
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = encoder(file, False), Counter()
         for batch in batches:
