@@ -80,16 +80,17 @@ def latest_snapshot(manifest: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The snapshot to read per manifest cruise: the pinned one, else the newest by date.
 
     Snapshot times are compared by their date (first ten characters) only;
-    among several on the newest date the first listed wins.
+    among several on the newest date the first listed wins, and of those that
+    stored answers list at the same place, the latest.
     """
     m = normalized_manifest(manifest).select(
         "survey_year", "cruise", "ship_name", F.col("snapshot").alias("pinned")).distinct()
     paths = snapshots.where(F.col("element_name") == "path").groupBy("cruise", "ship") \
-        .agg(F.min_by("value", "position").alias("path"))
+        .agg(F.min_by("value", F.struct("position", "value")).alias("path"))
     times = snapshots.where((F.col("element_name") == "snapshot time") & (F.col("value") != "latest"))
     newest = times.groupBy("cruise", "ship").agg(
         F.max_by("value", F.struct(F.substring("value", 1, 10).alias("d"),
-                                   (-F.col("position")).alias("p"))).alias("newest"))
+                                   (-F.col("position")).alias("p"), "value")).alias("newest"))
     cat = paths.join(newest, ["cruise", "ship"], "left").withColumnRenamed("ship", "ship_name")
     j = m.join(cat, ["cruise", "ship_name"], "left")
     found = F.col("path").isNotNull()
