@@ -106,9 +106,10 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``src < dst`` of distinct fingerprints within ``max_bits`` (at most 5) differing bits."""
     if not 0 <= max_bits <= 2 * len(SEGMENTS) - 1:
         raise ValueError("max_bits must leave one segment with at most one differing bit")
-    # A stated number keeps Spark from merging partitions that are small only before each row becomes 64 entries.
+    # A stated number keeps Spark from merging partitions that are small only before each row becomes 64 entries;
+    # by the fingerprint itself they would lie as after distinct(), and Spark would leave the step out.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = (prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    index = (prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
              .select("fingerprint", F.explode(blanked_segments(F.col("fingerprint"))).alias("entry")))
     a, b = index.alias("a"), index.alias("b")
     different = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
