@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from trawlspark.llm import quality
 from trawlspark.llm.language import languages, train_language_model
 from trawlspark.llm.packing import best_fit, packed_rows
 from trawlspark.llm.quality import Sampling, accepted, quality_scores, train_quality_model
 from trawlspark.llm.repetition import repetition_rules
-from trawlspark.llm.simhash import fingerprint, near_duplicate_groups, one_per_group
+from trawlspark.llm.simhash import close_pairs, fingerprint, near_duplicate_groups, one_per_group
 from trawlspark.llm.token_counts import token_counts
 from trawlspark.llm.tokenizers_io import default_tokenizer
 from trawlspark.llm.words import hash_spans, split_words, text_groups
@@ -117,6 +118,14 @@ def test_near_duplicate_groups_equal_all_comparisons(documents, odd):
         assert kept.count() == len({root(r.fingerprint) for r in rows})
 
 
+def test_the_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.range(3000).select(F.xxhash64("id").alias("fingerprint"))
+    near = prints.select(F.col("fingerprint").bitwiseXOR(F.lit(0b1011)).alias("fingerprint"))
+    pairs = close_pairs(prints.union(near).checkpoint())
+    assert len(pairs.collect()) == 3000
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_texts_that_share_an_id_or_have_none_each_stay(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]

@@ -111,7 +111,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index = (prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
              .select("fingerprint", F.explode(blanked_segments(F.col("fingerprint"))).alias("entry")))
-    a, b = index.alias("a"), index.alias("b")
+    # Spark takes the index for as small as the fingerprints it is made of and would broadcast it whole.
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     different = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return (a.join(b, (F.col("a.entry") == F.col("b.entry"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint"))
