@@ -73,3 +73,21 @@ def test_one_haul_with_nearly_all_fish(spark):
     assert (stats["a"]["min_length"], stats["a"]["max_length"]) == (0.10, 0.30)
     assert stats["b"]["n_fish"] == 2
     assert stats["b"]["avg_length"] is None and stats["b"]["min_length"] is None and stats["b"]["max_length"] is None
+
+
+def test_parts_of_one_catch_share_their_length_classes(spark):
+    tow = (2020, 2020, "1000", 1, 7)
+    kinds = {"platformname": "string", "station": "int", "stratum": "string", "stationstartdate": "date",
+             "stationstarttime": "string", "stationstopdate": "date", "stationstoptime": "string", "lat": "double",
+             "lon": "double", "distance": "double", "layers": "int", "aphia": "string", "scientificname": "string",
+             "catchcount": "long", "lengthsamplecount": "long"}
+    values = ("ship", 1, None, None, None, None, None, 70.0, 30.0, 1.0, 1, "126436", "Gadus morhua", 10, 5)
+    parts = spark.createDataFrame([(*tow, part, 1, *values) for part in (1, 2)], ", ".join(
+        [TOW, "original_catchsampleid int, catchsampleid int", *(f"{c} {kind}" for c, kind in kinds.items())]))
+    fish = spark.createDataFrame([(*tow, part, length) for part, length in
+                                  [(1, 0.101), (1, None), (2, 0.103), (2, 0.104), (2, None), (2, 0.3)]],
+                                 f"{TOW}, catchsampleid int, length double")
+    rows = L.length_class_summary(L.tow_lengths(L.catch_lengths(fish, parts))).collect()
+    found = {r["lgr"]: (r["n"], r["min_length"], r["max_length"], r["proportion"]) for r in rows}
+    assert len(rows) == 3
+    assert found == {10.25: (3, 0.101, 0.104, 0.6), None: (2, None, None, 0.4), 30.25: (1, 0.3, 0.3, 0.2)}

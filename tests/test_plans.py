@@ -12,6 +12,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from trawlspark.operators import lengths as L
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 
@@ -78,3 +79,8 @@ def test_broadcast_only_within_the_size_bounds(spark):
     want = sorted(facts.join(rules, "k", "left").collect())
     for side in (small, by_rows, by_bytes):
         assert sorted(facts.join(side, "k", "left").collect()) == want
+
+
+def test_length_classes_become_columns_where_the_tows_lie(spark, store):
+    s = Survey.from_folder(spark, store)
+    assert "Exchange" not in _plan(L.length_class_matrix(s.tow_lengths, s.length_class_order))
