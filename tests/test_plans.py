@@ -84,3 +84,7 @@ def test_broadcast_only_within_the_size_bounds(spark):
 def test_length_classes_become_columns_where_the_tows_lie(spark, store):
     s = Survey.from_folder(spark, store)
     assert "Exchange" not in _plan(L.length_class_matrix(s.tow_lengths, s.length_class_order))
+
+
+def test_corrected_density_is_worked_out_where_the_tows_lie(spark, store):
+    assert "Exchange" not in _plan(Survey.from_folder(spark, store).corrected_density)
