@@ -12,6 +12,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from trawlspark.operators import groups as G
 from trawlspark.operators import lengths as L
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
@@ -88,3 +89,13 @@ def test_length_classes_become_columns_where_the_tows_lie(spark, store):
 
 def test_corrected_density_is_worked_out_where_the_tows_lie(spark, store):
     assert "Exchange" not in _plan(Survey.from_folder(spark, store).corrected_density)
+
+
+def test_zeros_of_species_a_tow_lacks_are_never_sorted(spark, store):
+    density = Survey.from_folder(spark, store).density
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(G.species_density_matrix(density))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
