@@ -99,3 +99,19 @@ def test_zeros_of_species_a_tow_lacks_are_never_sorted(spark, store):
         assert "SortMergeJoin" not in _plan(G.species_density_matrix(density))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_tows_with_fish_are_joined_for_the_centres(spark, store):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(Survey.from_folder(spark, store).distribution_shift)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "Not(EqualTo(density,0.0))" in plan
+
+
+def test_zeros_of_groups_a_tow_lacks_are_never_shuffled(spark, store):
+    s = Survey.from_folder(spark, store)
+    plan = _plan(G.tow_group_totals(s.density, s.assigned, s.groups))
+    assert -1 < plan.index("Generate") < plan.index("Exchange")
