@@ -90,6 +90,14 @@ def test_a_pairing_group_holds_two_blocks_at_most(spark):
         assert not rows.duplicated(["x", "y"]).any()
 
 
+def test_copies_of_a_point_do_not_grow_with_its_group(spark):
+    rng = np.random.default_rng(6)
+    # Made-up points.
+    obs = spark.createDataFrame([(2020, "1", float(x), float(y), 0.0) for x, y in rng.uniform(0, 1000, (3000, 2))],
+                                "survey_year int, aphia string, x double, y double, z double")
+    assert GS.block_pairs(GS._with_cutoff(obs), block=10).count() < 40 * 3000
+
+
 def test_fit_recovers_exponential_model(spark):
     h = np.linspace(2000, 60000, 12)
     gamma = 0.2 + 1.3 * (1 - np.exp(-h / 15000))
