@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trawlspark.operators.quality import SurveyCheckFailed
 from trawlspark.plans import jobs, pipeline
 from trawlspark.sources.tables import ALL_TABLES, SurveyTables
+from trawlspark.sources.writers import write_seen_years
 
 
 def _rows(df):
@@ -36,6 +37,18 @@ def test_download_status_is_written(spark, store, tmp_path):
     assert any(name.startswith("survey_year=") for name in os.listdir(out))
 
 
+def test_years_are_noted_in_the_pass_that_writes_them(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    rows = spark.createDataFrame([(2019, 1), (2019, 2), (2021, 3), (None, 4)], "survey_year int, n int")
+    assert write_seen_years(rows.mapInArrow(count, rows.schema), str(tmp_path / "level")) == [2019, 2021]
+    assert read.value == 4
+
+
 def test_output_folders_are_per_store(spark, store, odd_store):
     assert pipeline._out(spark, store, "process_year") != pipeline._out(spark, odd_store, "process_year")
     assert pipeline._out(spark, store, "process_year") == pipeline._out(spark, store, "process_year")
