@@ -115,3 +115,21 @@ def test_zeros_of_groups_a_tow_lacks_are_never_shuffled(spark, store):
     s = Survey.from_folder(spark, store)
     plan = _plan(G.tow_group_totals(s.density, s.assigned, s.groups))
     assert -1 < plan.index("Generate") < plan.index("Exchange")
+
+
+def test_length_classes_are_looked_up_once_for_all_measures(spark):
+    """Measures take their values by place, absent classes being 0, and not from a map searched for every column."""
+    tow = {c: None for c in L.SUMMARY_TOW_KEY} | {"survey_year": 2020, "aphia": "1"}
+    schema = ", ".join(f"{c} {'int' if c == 'survey_year' else 'string'}" for c in tow)
+    measures = ", ".join(f"{m} double" for m in L.LENGTH_MEASURES)
+    rows = [(*tow.values(), [(5.25, "50 - 54 mm", 2.0, None, 4.0, 1.0, 1.0), (None, None, 3.0, 0.5, 0.0, 1.0, 1.0)]),
+            (*tow.values(), [(0.75, "5 - 9 mm", 1.0, 0.1, 1.0, 1.0, 1.0)]), (*tow.values(), [])]
+    tows = spark.createDataFrame(rows, f"{schema}, classes array<struct<lgr double, lengthgroup string, {measures}>>")
+    order = spark.createDataFrame([(5.25, "50 - 54 mm"), (0.75, "5 - 9 mm")], "lgr double, lengthgroup string")
+    wide = L.length_class_matrix(tows, order)
+    assert wide.columns[-4:] == ["measure", "5 - 9 mm", "50 - 54 mm", "no length"]
+    assert wide.count() == 3 * len(L.LENGTH_MEASURES)
+    found = {m: sorted((tuple(r)[-3:] for r in wide.where(F.col("measure") == m).collect()), key=str) for m in ("n", "proportion")}
+    assert found == {"n": [(0.0, 0.0, 0.0), (0.0, 2.0, 3.0), (1.0, 0.0, 0.0)],
+                     "proportion": [(0.0, 0.0, 0.0), (0.0, None, 0.5), (0.1, 0.0, 0.0)]}
+    assert "map_from_entries" not in _plan(wide)
