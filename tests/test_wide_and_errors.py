@@ -107,3 +107,10 @@ def test_written_wide_tables(spark, store, tmp_path):
     pipeline.write_wide_tows(s, out)
     assert spark.read.parquet(f"{out}/biomass_by_group/survey_year={years[0]}").count() == 0
     assert sorted(os.listdir(out)) == sorted(pipeline.WIDE_TABLES)
+
+
+def test_a_year_of_wide_tows_is_read_from_its_own_folder(spark, store):
+    rows = Survey.from_folder(spark, store).wide_tows
+    year = rows.agg(F.max("survey_year")).first()[0]
+    files = rows.where(F.col("survey_year") == year).select(F.input_file_name()).distinct().collect()
+    assert files and all(f"/survey_year={year}/" in f[0] for f in files)
