@@ -8,7 +8,7 @@ from frames import rows_of
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 from trawlspark.sources.tables import SurveyTables
-from trawlspark.streaming.catch_density import read_density, start_catch_density_stream
+from trawlspark.streaming.catch_density import density_batch_writer, read_density, start_catch_density_stream
 
 
 def _rows(df, cols):
@@ -35,3 +35,16 @@ def test_stream_restart_equals_batch_table(spark, odd_store, tmp_path):
     want = Survey(tables).density.select(*jobs.DENSITY_COLUMNS)
     cols = want.columns
     assert _rows(read_density(spark, out), cols) == _rows(want, cols)
+
+
+def test_rows_of_one_file_are_written_by_several_tasks(spark, store, tmp_path):
+    """They are sorted by year to be written, which one task couldn't do for a large file."""
+    tables, merging = SurveyTables.from_folder(spark, store), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # these few rows would be merged again
+    try:
+        density_batch_writer(tables, str(tmp_path))(tables.catchsample.coalesce(1), 0)
+    finally:
+        spark.conf.set(merging, "true")
+    files = list(tmp_path.glob("_arrivals/survey_year=*/_batch=0/*.parquet"))
+    assert len({f.name.split("-")[1] for f in files}) > 1
+    assert spark.read.parquet(str(tmp_path / "_arrivals")).count() == tables.catchsample.count()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawlspark.defaults import CATCH_KEY
 from trawlspark.plans import jobs
 from trawlspark.plans.survey import Survey
 from trawlspark.sources.tables import SURVEY_LEVELS, SurveyTables
@@ -39,7 +40,8 @@ def density_batch_writer(tables: SurveyTables, out: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("_batch", F.lit(batch_id))
+        # Rows are sorted by year to be written, so a large file must not stay in one task.
+        (batch.withColumn("_batch", F.lit(batch_id)).hint("rebalance", *CATCH_KEY)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("survey_year", "_batch").parquet(arrivals))
         years = [r["survey_year"] for r in batch.select("survey_year").distinct().collect()]
